@@ -96,8 +96,9 @@ def start_incremental_ingest(
 
 def read_account_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained account table in canonical column order."""
-    df = spark.read.parquet(table_dir)
-    return df.select("client_id", *KEY_COLUMNS, *ACCOUNT_COLUMNS)
+    from acctstrata.sources.sinks import read_accounts
+
+    return read_accounts(spark, table_dir)
 
 
 def incremental_extract_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
