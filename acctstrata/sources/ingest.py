@@ -98,6 +98,17 @@ def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") ->
     return valued.select(*keep, *out)
 
 
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """Keep each landed line once: shuffle by (source_file, line_no), then ``distinct``.
+
+    Repeated lines are a few percent of the rows, so a map-side partial distinct would
+    build a hash table over every row to save almost nothing.  Hash-partitioning on
+    the line key first satisfies the distinct's clustering, so Spark adds no second
+    exchange and runs the whole distinct after the one shuffle.
+    """
+    return lines.repartition(*KEY_COLUMNS).distinct()
+
+
 def canonical_accounts(parts, columns=ACCOUNT_COLUMNS) -> DataFrame:
     """Union landed line tables, parse them and keep each (source_file, line_no) once.
 
@@ -105,7 +116,7 @@ def canonical_accounts(parts, columns=ACCOUNT_COLUMNS) -> DataFrame:
     client_id, source_file, line_no and the requested canonical columns.
     """
     columns = tuple(columns)
-    text = reduce(DataFrame.unionByName, [text_fields(p, columns) for p in parts]).distinct()
+    text = dedupe_lines(reduce(DataFrame.unionByName, [text_fields(p, columns) for p in parts]))
     typed = parse_fields(text, columns)
     return typed.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *columns)
 
