@@ -62,7 +62,7 @@ class Measure:
             out = F.count_if(has_key & F.coalesce(F.col(f"_pred_{self.name}"), F.lit(False)))
         elif self.kind == "mean":
             out = round_even(F.avg(c), self.digits)
-        elif self.kind == "median":
+        elif self.kind == "median_in_memory":
             out = round_even(F.median(c), self.digits)
         elif self.kind == "approx_median":
             out = F.percentile_approx(c, 0.5, self.accuracy).cast("double")
@@ -88,9 +88,15 @@ def mean_of(name: str, column: str, digits: int | None = None) -> Measure:
 
 
 def median_of(name: str, column: str, digits: int | None = None) -> Measure:
+    """Exact interpolated median, computed by the distributed ``exact_median``."""
     return Measure(name, "median", column, digits)
 
 
+def median_in_memory_of(name: str, column: str, digits: int | None = None) -> Measure:
+    """Exact median with Spark's ``median`` aggregate (state grows with distinct values)."""
+    return Measure(name, "median_in_memory", column, digits)
+
+
 def approx_median_of(name: str, column: str, accuracy: int = 10000) -> Measure:
     return Measure(name, "approx_median", column, accuracy=accuracy)
 
@@ -138,6 +144,32 @@ def _share(s: Share, window) -> Column:
     return F.when(F.col(IS_TOTAL), total_row).otherwise(value).alias(s.name)
 
 
+def _with_medians(grouped, base, by, key_names, medians, total) -> DataFrame:
+    """Join distributed exact medians of each grouping set onto the summary rows."""
+    from acctstrata.operators.quantiles import exact_median
+
+    cols = sorted({m.column for m in medians})
+    strata_rows = base.where(F.col(HAS_KEY)).select(
+        *by, *key_names, F.lit(False).alias("_tot"), *cols)
+    parts = [strata_rows]
+    if total:
+        parts.append(base.select(
+            *by, *[F.lit(None).cast(base.schema[k].dataType).alias(k) for k in key_names],
+            F.lit(True).alias("_tot"), *cols))
+    rows = reduce(DataFrame.unionByName, parts)
+    group = [*by, *key_names, "_tot"]
+    out = grouped
+    for m in medians:
+        med = exact_median(rows, group, m.column, m.name)
+        med = med.select(*[F.col(c).alias(f"_m_{c}") for c in group],
+                         round_even(F.col(m.name), m.digits).alias(m.name))
+        on = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in [*by, *key_names]]
+        on.append(F.col(IS_TOTAL) == F.col("_m__tot"))
+        out = out.join(med, on=reduce(lambda a, b: a & b, on), how="left").drop(
+            *[f"_m_{c}" for c in group])
+    return out
+
+
 def stratify(
     df: DataFrame,
     by,
@@ -173,10 +205,13 @@ def stratify(
         *preds,
     ).withColumn(HAS_KEY, has_key)
     sets = [by + key_names] + ([by] if total else [])
+    medians = [m for m in measures if m.kind == "median"]
     grouped = base.groupingSets(sets, *by, *key_names).agg(
-        *[m.aggregate() for m in measures],
+        *[m.aggregate() for m in measures if m.kind != "median"],
         (F.grouping(key_names[0]) == 1).alias(IS_TOTAL),
     )
+    if medians:
+        grouped = _with_medians(grouped, base, by, key_names, medians, total)
     # A null-key group is not a stratum; it only fed the total row's means.
     grouped = grouped.where(F.col(IS_TOTAL) | has_key)
     window = Window.partitionBy(*by) if by else Window.partitionBy()
