@@ -377,3 +377,28 @@ def incremental_extract_ingest(spark, landing_dir, work_dir: str | None = None)
     from acctstrata.streaming.incremental import incremental_extract_ingest as run
 
     return run(spark, landing_dir, work_dir)
+
+
+# Delivery and benchmark checks
+
+def late_deliveries(spark, landing_dir, max_days: int = 7) -> DataFrame:
+    """Per delivery, days from the extract date in the file name to receipt, flagged late."""
+    from acctstrata.plans.quality import late_deliveries as run
+
+    return run(read_deliveries(spark, landing_dir), max_days)
+
+
+def delivery_reload_summary(spark, landing_dir) -> DataFrame:
+    """Per landed file: deliveries, landed rows, distinct lines and repeated lines."""
+    from acctstrata.plans.quality import delivery_reload_summary as run
+
+    keys = [read_table(spark, landing_dir, t).select(*KEY_COLUMNS) for t in LANDED_TABLES]
+    return run(reduce(DataFrame.unionByName, keys), read_deliveries(spark, landing_dir))
+
+
+def client_nsf_pay_vs_benchmark(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
+    """Each client's NSF pay report beside the pooled benchmark for the same band."""
+    from acctstrata.plans.quality import versus_benchmark
+
+    rows = accounts(spark, landing_dir, PAY)
+    return versus_benchmark(R.nsf_pay_personal(rows, config), R.benchmark_nsf_pay_personal(rows, config))

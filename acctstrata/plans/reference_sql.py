@@ -607,7 +607,30 @@ RUN_MANIFEST_ROWS_SQL = (
     "SELECT source_file, line_no FROM od_extract_alt) GROUP BY source_file"
 )
 
-DELIVERY_VALIDATION_SQL = None  # stated in tests with hand-worked header lines
+LATE_DELIVERIES_SQL = (
+    f"SELECT delivery_id, source_file, {CLIENT_ID} AS client_id, extract_date, received_at, "
+    "date_diff('day', extract_date, CAST(received_at AS DATE)) AS lag_days, "
+    "coalesce(date_diff('day', extract_date, CAST(received_at AS DATE)) > 7, FALSE) AS is_late FROM ("
+    "SELECT *, TRY_CAST(strptime(NULLIF(regexp_extract(regexp_extract(source_file, '[^/]*$'), '([0-9]{8})', 1), ''), "
+    "'%Y%m%d') AS DATE) AS extract_date FROM extract_files)"
+)
+
+DELIVERY_RELOAD_SUMMARY_SQL = (
+    f"SELECT {CLIENT_ID} AS client_id, source_file, coalesce(d.deliveries, 0) AS deliveries, "
+    "l.landed_rows, l.distinct_lines, l.landed_rows - l.distinct_lines AS repeated_lines FROM ("
+    "SELECT source_file, count(*) AS landed_rows, count(DISTINCT line_no) AS distinct_lines FROM ("
+    "SELECT source_file, line_no FROM od_extract UNION ALL SELECT source_file, line_no FROM od_extract_alt) "
+    "GROUP BY source_file) l LEFT JOIN (SELECT source_file, count(*) AS deliveries FROM extract_files "
+    "GROUP BY source_file) d USING (source_file)"
+)
+
+CLIENT_NSF_PAY_VS_BENCHMARK_SQL = (
+    "SELECT c.client_id, c.nsf_bin, c.is_total, c.accounts, c.pct_accounts, b.pct_accounts AS benchmark_pct_accounts, "
+    "c.pct_items, b.pct_items AS benchmark_pct_items, c.pay_rate_pct, b.pay_rate_pct AS benchmark_pay_rate_pct, "
+    "c.pay_rate_pct - b.pay_rate_pct AS pay_rate_gap "
+    f"FROM ({NSF_PAY_PERSONAL_SQL}) c LEFT JOIN ({BENCHMARK_NSF_PAY_PERSONAL_SQL}) b "
+    "ON c.nsf_bin = b.nsf_bin AND c.is_total = b.is_total"
+)
 
 # Query name -> reference SQL, for every query whose result the SQL states exactly.
 REFERENCE_SQL = {
@@ -662,4 +685,7 @@ REFERENCE_SQL = {
     "zero_nsf_gap": ZERO_NSF_GAP_SQL,
     "pay_ratio_gap": PAY_RATIO_GAP_SQL,
     "behavior_contrast": BEHAVIOR_CONTRAST_SQL,
+    "late_deliveries": LATE_DELIVERIES_SQL,
+    "delivery_reload_summary": DELIVERY_RELOAD_SUMMARY_SQL,
+    "client_nsf_pay_vs_benchmark": CLIENT_NSF_PAY_VS_BENCHMARK_SQL,
 }
