@@ -15,14 +15,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctstrata.config import DEFAULT_CONFIG, ReportConfig
+from acctstrata.config import DEFAULT_CONFIG
 from acctstrata.operators import deliveries as D
 from acctstrata.operators import profile as P
 from acctstrata.operators.features import FEATURE_INPUTS, account_features as _features, with_features
 from acctstrata.plans import insights as I
 from acctstrata.plans import kpis as K
 from acctstrata.plans import reports as R
-from acctstrata.plans.cohorts import cohort_label, fill_zero
+from acctstrata.plans.cohorts import cohort_label
 from acctstrata.plans.display import report_display_text as _display
 from acctstrata.schema import ACCOUNT_COLUMNS, PARSED_COLUMNS
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts as _ingest, parse_fields, text_fields
