@@ -29,36 +29,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "median",
-                 accuracy: int = 10000) -> DataFrame:
-    """Exact interpolated median of the non-null ``value_col`` per group.
+def median_bracket(value: F.Column, accuracy: int = 10000):
+    """Aggregates giving a group's value count and a bracket around its middle ranks.
 
-    Returns the group columns and ``out_col``; groups without values are absent.
-    Group columns may be null (a null group is a group of its own).
+    Returns ``(count, lo, hi)`` aggregate columns; groups of at most ``4 * accuracy``
+    values get the whole range.
     """
-    g = list(group_cols)
-    if not g:
-        rows, g = rows.withColumn("_all", F.lit(0)), ["_all"]
-        return exact_median(rows, g, value_col, out_col, accuracy).drop("_all")
     eps = 1.0 / accuracy
-    values = rows.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     probes = [max(0.0, 0.5 - 4 * eps), min(1.0, 0.5 + 4 * eps)]
-    small = F.col("_n") <= 4 * accuracy
-    stats = values.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q")
-    ).select(
-        *[F.col(c).alias(f"_g_{c}") for c in g],
-        "_n",
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
-    on = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g]
-    joined = values.join(stats, on=reduce(lambda a, b: a & b, on), how="inner").drop(*[f"_g_{c}" for c in g])
-    # Values below the bracket collapse into one null-valued row per group.
-    tagged = joined.where(F.col("_v") <= F.col("_hi")).select(
-        *g, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_w")
-    )
-    counts = tagged.groupBy(*g, "_n", "_w").agg(F.count(F.lit(1)).alias("_c"))
+    n = F.count(value)
+    q = F.percentile_approx(value, probes, accuracy)
+    small = n <= 4 * accuracy
+    lo = F.when(small, F.lit(float("-inf"))).otherwise(q[0])
+    hi = F.when(small, F.lit(float("inf"))).otherwise(q[1])
+    return n, lo, hi
+
+
+def median_from_bracket(tagged: DataFrame, group_cols, out_col: str) -> DataFrame:
+    """Exact medians from values tagged with their group's ``_n``, ``_lo`` and ``_hi``.
+
+    ``tagged`` has the group columns, ``_v`` (non-null values), ``_n``, ``_lo`` and
+    ``_hi``.  Values below the bracket collapse into one null-valued row per group, the
+    rest are counted per distinct value, and a running sum gives exact ranks.
+    """
+    g = list(group_cols)
+    kept = tagged.where(F.col("_v") <= F.col("_hi")).select(
+        *g, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_w"))
+    counts = kept.groupBy(*g, "_n", "_w").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*g).orderBy(F.col("_w").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("_cum", F.sum("_c").over(w))
@@ -75,3 +72,23 @@ def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "me
     ).when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(
         F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5))
     return found.select(*g, median.alias(out_col))
+
+
+def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "median",
+                 accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated median of the non-null ``value_col`` per group.
+
+    Returns the group columns and ``out_col``; groups without values are absent.
+    Group columns may be null (a null group is a group of its own).
+    """
+    g = list(group_cols)
+    if not g:
+        rows, g = rows.withColumn("_all", F.lit(0)), ["_all"]
+        return exact_median(rows, g, value_col, out_col, accuracy).drop("_all")
+    values = rows.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n, lo, hi = median_bracket(F.col("_v"), accuracy)
+    stats = values.groupBy(*g).agg(n.alias("_n"), lo.alias("_lo"), hi.alias("_hi")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in g], "_n", "_lo", "_hi")
+    on = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g]
+    tagged = values.join(stats, on=reduce(lambda a, b: a & b, on), how="inner").drop(*[f"_g_{c}" for c in g])
+    return median_from_bracket(tagged, g, out_col)

@@ -98,7 +98,7 @@ def account_type_deposit_profile(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT)
         [
             ACCOUNTS, ITEMS, PAID,
             mean_of("avg_deposit_count", "deposit_count"),
-            median_of("median_deposit_count", "deposit_count"),
+            median_of("median_deposit_count", "deposit_count", few_values=True),
             mean_of("avg_deposit_amount", "deposit_amount"),
             median_of("median_deposit_amount", "deposit_amount"),
         ],
@@ -123,7 +123,7 @@ def _deposit_distribution(accounts, kind, config, by) -> DataFrame:
             ACCOUNTS,
             mean_of("avg_deposit_amount", "deposit_amount"),
             mean_of("avg_deposit_count", "deposit_count"),
-            median_of("median_deposit_count", "deposit_count"),
+            median_of("median_deposit_count", "deposit_count", few_values=True),
         ],
         [Share("pct_accounts", "accounts", 2)],
         columns=_cols(by, "deposit_bin", IS_TOTAL, "accounts", "pct_accounts",
