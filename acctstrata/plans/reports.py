@@ -392,25 +392,31 @@ def reg_e_by_year(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
 def reg_e_year_flag_counts(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
     """Year band x opt-in value cross-tab in long form, zero-filled, with flag totals.
 
-    The pivot's cells are every pair of a year band and a flag value present in the
-    group.  They come from joining the group's distinct year bands with its distinct
-    flag values on the group key, which is exactly the size of the output.
+    One aggregate counts each (year band, flag) cell.  The cells of a group are then
+    gathered into one small array (at most year bands x flag values entries, the size
+    of the group's output) from which every pair, zero-filled, and every flag total
+    is generated, so the counting shuffle runs once and no join is needed.
     """
     by = list(by)
-    if not by:
-        raise ValueError("the cross-tab needs at least one grouping column")
     rows = _dated_flags(accounts, config)
     cells = rows.groupBy(*by, "year_bin", "reg_e_flag").agg(F.count("acct_no").alias("accounts"))
-    years = cells.select(*by, "year_bin").distinct()
-    flags = cells.select(*by, "reg_e_flag").distinct()
-    grid = years.join(flags, on=by, how="inner")
-    filled = grid.join(cells, on=[*by, "year_bin", "reg_e_flag"], how="left").select(
-        *by, "year_bin", "reg_e_flag", F.lit(False).alias(IS_TOTAL),
-        F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"))
-    flag_totals = cells.groupBy(*by, "reg_e_flag").agg(F.sum("accounts").alias("accounts")).select(
-        *by, F.lit(TOTAL_LABEL).alias("year_bin"), "reg_e_flag", F.lit(True).alias(IS_TOTAL),
-        F.col("accounts").cast("long").alias("accounts"))
-    return filled.unionByName(flag_totals)
+    per_group = cells.groupBy(*by).agg(
+        F.collect_list(F.struct("year_bin", "reg_e_flag", "accounts")).alias("_cells"))
+    years = F.array_distinct(F.transform("_cells", lambda c: c["year_bin"]))
+    flags = F.array_distinct(F.transform("_cells", lambda c: c["reg_e_flag"]))
+
+    def total(matching):
+        return F.aggregate(F.filter("_cells", matching), F.lit(0).cast("long"),
+                           lambda acc, c: acc + c["accounts"])
+
+    pairs = F.flatten(F.transform(years, lambda y: F.transform(flags, lambda f: F.struct(
+        y.alias("year_bin"), f.alias("reg_e_flag"), F.lit(False).alias(IS_TOTAL),
+        total(lambda c: (c["year_bin"] == y) & (c["reg_e_flag"] == f)).alias("accounts")))))
+    flag_totals = F.transform(flags, lambda f: F.struct(
+        F.lit(TOTAL_LABEL).alias("year_bin"), f.alias("reg_e_flag"), F.lit(True).alias(IS_TOTAL),
+        total(lambda c: c["reg_e_flag"] == f).alias("accounts")))
+    out = per_group.select(*by, F.explode(F.concat(pairs, flag_totals)).alias("_r"))
+    return out.select(*by, "_r.year_bin", "_r.reg_e_flag", F.col(f"_r.{IS_TOTAL}").alias(IS_TOTAL), "_r.accounts")
 
 
 def opt_in_distribution(features, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
