@@ -94,6 +94,21 @@ def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> di
     }
 
 
+def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
+               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the canonical account table and the delivery validation under out_dir.
+
+    ``out_dir/accounts`` is partitioned by client_id and replaced on every run;
+    ``out_dir/delivery_validation`` lists each delivery's missing and doubled columns.
+    Returns the failing deliveries (lazy), so a caller can stop or report on them.
+    """
+    out_dir = out_dir.rstrip("/")
+    write_accounts(ingest_extracts(spark, landing_dir), f"{out_dir}/accounts")
+    validation = D.delivery_validation(read_deliveries(spark, landing_dir), config)
+    write_report(validation, f"{out_dir}/delivery_validation")
+    return spark.read.parquet(f"{out_dir}/delivery_validation").where(~F.col("passes"))
+
+
 def run_report_pack(
     spark: SparkSession,
     landing_dir: str,

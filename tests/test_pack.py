@@ -25,3 +25,16 @@ def test_report_pack_writes_every_output_and_matches_the_jobs(spark, data_dir, s
     # A second run replaces the outputs rather than adding to them.
     run_report_pack(spark, folder, out, as_of=dt.date(2026, 2, 3), names={"nsf_pay_personal"})
     assert spark.read.parquet(paths["nsf_pay_personal"]).count() == jobs.nsf_pay_personal(spark, folder).count()
+
+
+def test_ingest_job_writes_accounts_and_failing_deliveries(spark, data_dir, scratch):
+    from acctstrata.plans.pack import run_ingest
+    from acctstrata.sources.sinks import read_accounts
+
+    folder = f"{data_dir}/odd"
+    failing = run_ingest(spark, folder, os.path.join(scratch, "ingest")).collect()
+    expected = [r for r in jobs.delivery_validation(spark, folder).collect() if not r["passes"]]
+    assert sorted(r["delivery_id"] for r in failing) == sorted(r["delivery_id"] for r in expected)
+    back = read_accounts(spark, os.path.join(scratch, "ingest", "accounts"))
+    assert back.count() == jobs.ingest_extracts(spark, folder).count()
+    assert os.path.isdir(os.path.join(scratch, "ingest", "accounts", "client_id=0000"))
