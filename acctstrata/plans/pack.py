@@ -11,6 +11,7 @@ and replaces an earlier run's.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +118,15 @@ def run_report_pack(
     as_of: dt.date | None = None,
     fmt: str = "parquet",
     names=None,
+    parallel_jobs: int = 1,
 ) -> dict:
     """Ingest a landing folder and write the account table and every report under out_dir.
 
     Layout: ``out_dir/accounts`` (partitioned by client_id), ``out_dir/reports/<name>``
     for each report, plus ``run_manifest`` and ``delivery_validation`` beside them.
-    Returns name -> path of everything written.
+    Returns name -> path of everything written.  The reports are independent Spark
+    jobs over the stored table, so up to ``parallel_jobs`` of them are submitted at
+    once from driver threads; the scheduler interleaves their tasks on the executors.
     """
     out_dir = out_dir.rstrip("/")
     accounts_path = f"{out_dir}/accounts"
@@ -132,13 +136,15 @@ def run_report_pack(
     outputs["run_manifest"] = D.run_manifest(accounts.select(*KEY_COLUMNS), as_of)
     outputs["delivery_validation"] = D.delivery_validation(read_deliveries(spark, landing_dir), config)
     paths = {"accounts": accounts_path}
-    for name, df in outputs.items():
-        if names is not None and name not in names:
-            continue
+    todo = [(n, df) for n, df in outputs.items() if names is None or n in names]
+
+    def write(item):
+        name, df = item
         path = f"{out_dir}/reports/{name}"
-        if name == "report_display_text":
-            write_report(df, path, "csv")
-        else:
-            write_report(df, path, fmt)
-        paths[name] = path
+        write_report(df, path, "csv" if name == "report_display_text" else fmt)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for name, path in pool.map(write, todo):
+            paths[name] = path
     return paths
