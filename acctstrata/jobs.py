@@ -402,3 +402,10 @@ def client_nsf_pay_vs_benchmark(spark, landing_dir, config=DEFAULT_CONFIG) -> Da
 
     rows = accounts(spark, landing_dir, PAY)
     return versus_benchmark(R.nsf_pay_personal(rows, config), R.benchmark_nsf_pay_personal(rows, config))
+
+
+def repeated_accounts(spark, landing_dir) -> DataFrame:
+    """Per client: lines, distinct and repeated account numbers, placeholder numbers."""
+    from acctstrata.plans.quality import repeated_accounts as run
+
+    return run(accounts(spark, landing_dir, ("acct_no",)))

@@ -108,6 +108,11 @@ def approx_median_of(name: str, column: str, accuracy: int = 10000) -> Measure:
     return Measure(name, "approx_median", column, accuracy=accuracy)
 
 
+def optional_measures(df: DataFrame, measures) -> list:
+    """The measures whose input column exists in ``df`` (fields some layouts lack)."""
+    return [m for m in measures if m.column is None or m.column in df.columns]
+
+
 @dataclass(frozen=True)
 class Share:
     """A measure as a percentage of its group's total: ``x / total * 100``.

@@ -632,6 +632,15 @@ CLIENT_NSF_PAY_VS_BENCHMARK_SQL = (
     "ON c.nsf_bin = b.nsf_bin AND c.is_total = b.is_total"
 )
 
+REPEATED_ACCOUNTS_SQL = _with(
+    "SELECT client_id, sum(n)::BIGINT AS lines, coalesce(sum(n) FILTER (WHERE acct_no IS NULL), 0)::BIGINT "
+    "AS lines_without_account, count(acct_no) AS distinct_accounts, "
+    "count(*) FILTER (WHERE acct_no IS NOT NULL AND n > 1) AS repeated_accounts, "
+    "coalesce(sum(n) FILTER (WHERE acct_no IS NOT NULL AND n > 1), 0)::BIGINT AS lines_on_repeated, "
+    "coalesce(sum(n) FILTER (WHERE acct_no IS NOT NULL AND NOT regexp_full_match(acct_no, '[0-9]*[1-9][0-9]*')), 0)::BIGINT "
+    "AS placeholder_lines FROM (SELECT client_id, acct_no, count(*) AS n FROM accounts GROUP BY ALL) GROUP BY client_id"
+)
+
 # Query name -> reference SQL, for every query whose result the SQL states exactly.
 REFERENCE_SQL = {
     "ingest_extracts": INGEST_EXTRACTS_SQL,
@@ -688,4 +697,5 @@ REFERENCE_SQL = {
     "late_deliveries": LATE_DELIVERIES_SQL,
     "delivery_reload_summary": DELIVERY_RELOAD_SUMMARY_SQL,
     "client_nsf_pay_vs_benchmark": CLIENT_NSF_PAY_VS_BENCHMARK_SQL,
+    "repeated_accounts": REPEATED_ACCOUNTS_SQL,
 }

@@ -115,3 +115,13 @@ def test_cross_tab_zero_fills_and_totals(spark):
     assert out[("Grand Total", "Y")] == 2 and len(out) == 3 * 3 + 3
     by_year = {r["year_bin"]: r for r in R.reg_e_by_year(accounts(spark, rows)).collect()}
     assert by_year["2012"]["opt_in_pct"] == 50.0 and by_year["Grand Total"]["opt_in_pct"] == 50.0
+
+
+def test_repeated_and_placeholder_accounts(spark):
+    from acctstrata.plans.quality import repeated_accounts
+
+    # Made-up account numbers for the test.
+    df = accounts(spark, [{"acct_no": a} for a in ["0012", "0012", "12", None, "0", " ", "TEST ACCOUNT", "0012"]])
+    r = repeated_accounts(df).first()
+    assert (r["lines"], r["lines_without_account"], r["distinct_accounts"]) == (8, 1, 5)
+    assert (r["repeated_accounts"], r["lines_on_repeated"], r["placeholder_lines"]) == (1, 3, 3)
