@@ -641,6 +641,46 @@ REPEATED_ACCOUNTS_SQL = _with(
     "AS placeholder_lines FROM (SELECT client_id, acct_no, count(*) AS n FROM accounts GROUP BY ALL) GROUP BY client_id"
 )
 
+def _alias_values() -> str:
+    from acctstrata.schema import alias_lookup
+
+    return ", ".join(f"('{k}', '{v}')" for k, v in sorted(alias_lookup().items()))
+
+
+_HEADER_FIELDS = (
+    "WITH f AS (SELECT delivery_id, source_file, pos::INT AS position, "
+    "regexp_replace(regexp_replace(field, '^\ufeff', ''), '^\\s+|\\s+$', '', 'g') AS t "
+    "FROM (SELECT delivery_id, source_file, unnest(string_split(header_line, ',')) AS field, "
+    "generate_subscripts(string_split(header_line, ','), 1) AS pos FROM extract_files)), "
+    "r AS (SELECT *, CASE WHEN length(t) >= 2 AND starts_with(t, '\"') AND ends_with(t, '\"') "
+    "THEN substr(t, 2, length(t) - 2) ELSE t END AS raw_header FROM f), "
+    "n AS (SELECT *, regexp_replace(lower(regexp_replace(raw_header, '^\\s+|\\s+$', '', 'g')), '[ _]', '', 'g') "
+    "AS normalized FROM r), "
+    f"a AS (SELECT * FROM (VALUES {_alias_values()}) v(alias, canonical)), "
+    "c AS (SELECT n.*, a.canonical FROM n LEFT JOIN a ON n.normalized = a.alias) "
+)
+
+DELIVERY_HEADERS_SQL = (
+    _HEADER_FIELDS
+    + "SELECT delivery_id, source_file, position, raw_header, normalized, canonical, "
+    "canonical IS NOT NULL AND count(*) OVER (PARTITION BY delivery_id, canonical) > 1 AS doubled FROM c"
+)
+
+DELIVERY_VALIDATION_SQL = (
+    _HEADER_FIELDS
+    + ", req AS (SELECT * FROM (VALUES ('acct_no'), ('account_status'), ('business_flag'), ('total_items'), "
+    "('paid_items')) v(col)), d AS (SELECT DISTINCT delivery_id, source_file FROM extract_files), "
+    "miss AS (SELECT d.delivery_id, list_sort(list(req.col)) AS missing FROM d CROSS JOIN req "
+    "WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.delivery_id = d.delivery_id AND c.canonical = req.col) "
+    "GROUP BY d.delivery_id), "
+    "dbl AS (SELECT delivery_id, list_sort(list(canonical)) AS doubled FROM (SELECT delivery_id, canonical "
+    "FROM c WHERE canonical IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY delivery_id) "
+    "SELECT d.delivery_id, d.source_file, coalesce(miss.missing, []::VARCHAR[]) AS missing, "
+    "coalesce(dbl.doubled, []::VARCHAR[]) AS doubled, "
+    "len(coalesce(miss.missing, []::VARCHAR[])) = 0 AND len(coalesce(dbl.doubled, []::VARCHAR[])) = 0 AS passes "
+    "FROM d LEFT JOIN miss USING (delivery_id) LEFT JOIN dbl USING (delivery_id)"
+)
+
 # Query name -> reference SQL, for every query whose result the SQL states exactly.
 REFERENCE_SQL = {
     "ingest_extracts": INGEST_EXTRACTS_SQL,
@@ -698,4 +738,6 @@ REFERENCE_SQL = {
     "delivery_reload_summary": DELIVERY_RELOAD_SUMMARY_SQL,
     "client_nsf_pay_vs_benchmark": CLIENT_NSF_PAY_VS_BENCHMARK_SQL,
     "repeated_accounts": REPEATED_ACCOUNTS_SQL,
+    "delivery_headers": DELIVERY_HEADERS_SQL,
+    "delivery_validation": DELIVERY_VALIDATION_SQL,
 }
