@@ -681,6 +681,23 @@ DELIVERY_VALIDATION_SQL = (
     "FROM d LEFT JOIN miss USING (delivery_id) LEFT JOIN dbl USING (delivery_id)"
 )
 
+REPORT_DISPLAY_TEXT_SQL = (
+    "SELECT client_id, account_status, is_total, "
+    "coalesce(format('{:,}', accounts), '') AS accounts, "
+    "coalesce(format('{:.1f}%', pct_accounts), '') AS pct_accounts, "
+    "coalesce(format('{:,}', items), '') AS items, "
+    "coalesce(format('{:.1f}%', pct_items), '') AS pct_items, "
+    "coalesce(format('{:,}', paid_items), '') AS paid_items, "
+    "coalesce(format('{:.2f}', pay_ratio), '') AS pay_ratio "
+    f"FROM ({ACCOUNT_STATUS_SUMMARY_SQL})"
+)
+
+# The manifest of a run on the current date.
+RUN_MANIFEST_SQL = (
+    "SELECT client_id, source_file, file_name, rows, current_date AS report_date, "
+    "upper(strftime(current_date, '%b%y')) AS period_tag FROM (" + RUN_MANIFEST_ROWS_SQL + ")"
+)
+
 # Query name -> reference SQL, for every query whose result the SQL states exactly.
 REFERENCE_SQL = {
     "ingest_extracts": INGEST_EXTRACTS_SQL,
@@ -740,4 +757,6 @@ REFERENCE_SQL = {
     "repeated_accounts": REPEATED_ACCOUNTS_SQL,
     "delivery_headers": DELIVERY_HEADERS_SQL,
     "delivery_validation": DELIVERY_VALIDATION_SQL,
+    "report_display_text": REPORT_DISPLAY_TEXT_SQL,
+    "run_manifest": RUN_MANIFEST_SQL,
 }
