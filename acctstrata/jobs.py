@@ -77,8 +77,10 @@ def run_manifest(spark: SparkSession, landing_dir: str, as_of: dt.date | None =
 
 def landed_text(spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS) -> DataFrame:
     """Each landed line once, as canonical text fields with its client id."""
+    from acctstrata.sources.ingest import dedupe_lines
+
     parts = [text_fields(p, columns) for p in read_landed_lines(spark, landing_dir)]
-    lines = reduce(DataFrame.unionByName, parts).distinct()
+    lines = dedupe_lines(reduce(DataFrame.unionByName, parts))
     return lines.withColumn("client_id", client_id("source_file"))
 
 
@@ -90,7 +92,7 @@ def field_parse_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
 def extract_preview(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` landed lines of each source file in canonical form."""
     parts = [text_fields(p, ACCOUNT_COLUMNS) for p in read_landed_lines(spark, landing_dir)]
-    head = P.first_lines(reduce(DataFrame.unionByName, parts), n).distinct()
+    head = P.first_lines(reduce(DataFrame.unionByName, parts), n).dropDuplicates(list(KEY_COLUMNS))
     typed = parse_fields(head, ACCOUNT_COLUMNS)
     return typed.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *ACCOUNT_COLUMNS)
 

@@ -2,8 +2,8 @@
 
 One output row per distinct (source_file, line_no): a line landed twice (a load run
 again after it stopped part-way) counts once.  Because such copies are identical in
-every field, the duplicate removal is a hash ``distinct`` over exactly the columns a
-caller needs, so a report that reads five fields shuffles five fields.  Parsing runs
+every field, any one of them can be kept; only the columns a caller needs travel,
+so a report that reads five fields shuffles five fields.  Parsing runs
 after the duplicate removal, in the shuffle's reduce tasks, so each line is parsed
 once; filters on code fields are still pushed below it to the scan.
 """
@@ -99,14 +99,15 @@ def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") ->
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """Keep each landed line once: shuffle by (source_file, line_no), then ``distinct``.
+    """Keep each landed line once: shuffle by (source_file, line_no), then drop repeats.
 
-    Repeated lines are a few percent of the rows, so a map-side partial distinct would
-    build a hash table over every row to save almost nothing.  Hash-partitioning on
-    the line key first satisfies the distinct's clustering, so Spark adds no second
-    exchange and runs the whole distinct after the one shuffle.
+    Repeated lines are a few percent of the rows, so a map-side partial aggregate
+    would process every row to save almost nothing.  Hash-partitioning on the line
+    key first satisfies the de-duplication's clustering, so Spark adds no second
+    exchange and de-duplicates entirely after the one shuffle.  The key is
+    fine-grained, so a client holding a large share of the rows does not skew it.
     """
-    return lines.repartition(*KEY_COLUMNS).distinct()
+    return lines.repartition(*KEY_COLUMNS).dropDuplicates(list(KEY_COLUMNS))
 
 
 def canonical_accounts(parts, columns=ACCOUNT_COLUMNS) -> DataFrame:
