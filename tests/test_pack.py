@@ -38,3 +38,13 @@ def test_ingest_job_writes_accounts_and_failing_deliveries(spark, data_dir, scra
     back = read_accounts(spark, os.path.join(scratch, "ingest", "accounts"))
     assert back.count() == jobs.ingest_extracts(spark, folder).count()
     assert os.path.isdir(os.path.join(scratch, "ingest", "accounts", "client_id=0000"))
+
+
+def test_command_line_ingest_reports_failing_deliveries(spark, data_dir, scratch, capsys):
+    from acctstrata.__main__ import main
+
+    folder = f"{data_dir}/sf0.001"
+    code = main(["ingest", "--landing", folder, "--out", os.path.join(scratch, "cli")])
+    failing = [r for r in jobs.delivery_validation(spark, folder).collect() if not r["passes"]]
+    assert code == (1 if failing else 0)
+    assert os.path.isdir(os.path.join(scratch, "cli", "accounts"))
