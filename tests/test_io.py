@@ -58,3 +58,16 @@ def test_reports_and_accounts_round_trip(spark, data_dir, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
     write_reports({"nsf_pay_personal": report}, os.path.join(scratch, "csv"), fmt="csv")
     assert spark.read.option("header", True).csv(os.path.join(scratch, "csv", "nsf_pay_personal")).count() == report.count()
+
+
+def test_csv_files_with_different_header_orders_line_up(spark, scratch):
+    # Two made-up extracts of one client with the same fields in different orders and spellings.
+    a = os.path.join(scratch, "4821_a_20260203.csv")
+    b = os.path.join(scratch, "4821_b_20260203.csv")
+    with open(a, "w", encoding="utf-8") as f:
+        f.write("AcctNo,AccountStatus,TOTALITEMS\n0001,O,5\n")
+    with open(b, "w", encoding="utf-8") as f:
+        f.write("Total Items,Acct Stat,Account Number,Segment\n7,C,0002,Consumer\n")
+    text = read_extract_csv(spark, [a, b])
+    rows = sorted((r["acct_no"], r["account_status"], r["total_items"], r["segment"]) for r in text.collect())
+    assert rows == [("0001", "O", "5", None), ("0002", "C", "7", "Consumer")]

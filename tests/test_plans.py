@@ -26,3 +26,11 @@ def test_one_shuffle_for_duplicate_removal_and_one_for_the_aggregate(spark, data
     df = jobs.nsf_pay_personal(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Expand") == 1
+
+
+def test_cohort_filter_reaches_the_scan_below_the_key_shuffle(spark, data_dir):
+    df = jobs.nsf_pay_personal(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("DataFilters: [" in s and "Stat" in s.split("DataFilters:")[1] for s in scans)
+    assert plan.count("REPARTITION_BY_COL") == 1
