@@ -40,3 +40,20 @@ def test_incremental_ingest_survives_restarts_and_replays(spark, data_dir, scrat
     got = sorted(map(tuple, read_account_table(spark, table).collect()), key=repr)
     expected = sorted(map(tuple, ingest_extracts(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_batch_boundaries_do_not_change_the_table(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    std_dir, alt_dir = os.path.join(scratch, "std"), os.path.join(scratch, "alt")
+    for src, out_dir, parts in ((f"{folder}/od_extract.parquet", std_dir, 4),
+                                (f"{folder}/od_extract_alt.parquet", alt_dir, 2)):
+        for i, chunk in enumerate(_split(src, out_dir, parts)):
+            pq.write_table(chunk, os.path.join(out_dir, f"part-{i}.parquet"))
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    q = start_incremental_ingest(spark, [std_dir, alt_dir], table, ckpt, max_files_per_trigger=1)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert len(q.recentProgress) >= 4
+    got = sorted(map(tuple, read_account_table(spark, table).collect()), key=repr)
+    expected = sorted(map(tuple, ingest_extracts(spark, folder).collect()), key=repr)
+    assert got == expected
