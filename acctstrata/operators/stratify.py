@@ -143,9 +143,13 @@ class Ratio:
     on_zero: float | None = 0.0
 
 
-def _share(s: Share, window) -> Column:
+def _total_col(of: str) -> str:
+    return f"_group_total_{of}"
+
+
+def _share(s: Share) -> Column:
     x = F.col(s.of).cast("double")
-    total = F.max(F.when(F.col(IS_TOTAL), F.col(s.of))).over(window).cast("double")
+    total = F.col(_total_col(s.of)).cast("double")
     if s.floor_total:
         value = round_even(x / F.greatest(total, F.lit(1.0)) * F.lit(100.0), s.digits)
     else:
@@ -245,9 +249,14 @@ def stratify(
     # A null-key group is not a stratum; it only fed the total row's means.
     grouped = grouped.where(F.col(IS_TOTAL) | has_key)
     window = Window.partitionBy(*by) if by else Window.partitionBy()
+    # Every share's group total in one projection, so Spark plans a single Window.
+    shared = sorted({d.of for d in derived if isinstance(d, Share)})
+    if shared:
+        grouped = grouped.select("*", *[
+            F.max(F.when(F.col(IS_TOTAL), F.col(of))).over(window).alias(_total_col(of)) for of in shared])
     for d in derived:
         if isinstance(d, Share):
-            grouped = grouped.withColumn(d.name, _share(d, window))
+            grouped = grouped.withColumn(d.name, _share(d))
         elif isinstance(d, Ratio):
             grouped = grouped.withColumn(
                 d.name, safe_ratio(d.num, d.den, d.scale, d.on_zero, d.digits)
@@ -259,7 +268,8 @@ def stratify(
         label = total_labels.get(k)
         col = F.when(F.col(IS_TOTAL), F.lit(label)).otherwise(F.col(k))
         labelled.append(col.cast(grouped.schema[k].dataType).alias(k) if label is None else col.alias(k))
-    rest = [c for c in grouped.columns if c not in key_names and c not in by]
+    rest = [c for c in grouped.columns
+            if c not in key_names and c not in by and not c.startswith("_group_total_")]
     out = grouped.select(*by, *labelled, *rest)
     if columns is not None:
         out = out.select(*columns)
