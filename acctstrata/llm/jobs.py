@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctstrata.llm import personal_data as pii
-from acctstrata.llm import secrets, url_filter
+from acctstrata.llm import languages, mixing, neighbours, packing, secrets, simhash, top_k, url_filter, warc
 
 #: Allowed and blocked url prefixes.
 URL_RULES = [
@@ -34,3 +37,48 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Allow or block every page's url."""
     return url_filter.judge_urls(table(spark, corpus_dir, "pages"), URL_RULES, BLOCKED_TERMS)
+
+
+def vocabulary_file() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, corpus_dir, "documents"), vocabulary_file())
+
+
+def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Mix all documents to the weights of their sources."""
+    return mixing.mix_report(mixing.plan_mix(table(spark, corpus_dir, "documents")))
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group all documents by SimHash fingerprints of three-word shingles, three bits apart at most."""
+    return simhash.near_duplicates(table(spark, corpus_dir, "documents"), shingle=3, distance=3)
+
+
+def archive_derivatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every captured page."""
+    return warc.derive_records(table(spark, corpus_dir, "pages"))
+
+
+def best_inner_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector, exactly."""
+    vectors = table(spark, corpus_dir, "embeddings")
+    return top_k.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, approximately."""
+    return neighbours.nearest_neighbours(table(spark, corpus_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out from training."""
+    docs = table(spark, corpus_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    judged = languages.identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("_language").alias("lang_pred"),
+                         F.col("_score").alias("score"), F.col("_accepted").alias("accepted"))
