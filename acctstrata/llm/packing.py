@@ -8,10 +8,13 @@ thousand, which pack as tightly as one large group would and run side by side.
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,14 @@ from pyspark.sql import functions as F
 from acctstrata.llm.storage import materialize
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: Pieces packed together, and words whose ids a task remembers.
-GROUP_PIECES, REMEMBERED_WORDS = 4096, 300_000
+#: Pieces packed together, and parts of texts whose ids a task remembers (twice as many at most).
+GROUP_PIECES, REMEMBERED_PARTS = 4096, 400_000
+#: Parts of a text that only lower-casing changes before they are split.
+PLAIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str):
+def _encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit integers.
 
     The vocabularies this serves drop white space and never join text across it, so a
@@ -34,24 +39,64 @@ def _encoder(vocabulary: str):
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    known: dict[str, bytes] = {"": b""}
+    tokenizer, words = Tokenizer.from_str(vocabulary), _word_encoder(vocabulary)
+    known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def encode(text: str) -> bytes:
+        nonlocal known, older
         parts = text.replace("\n", " ").split(" ")
-        new = list({p for p in parts if p not in known})
+        new = {p for p in parts if p not in known}
         if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                known[""] = b""
-                new = list(set(parts))
-            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
+            if len(known) > REMEMBERED_PARTS:
+                known, older, new = {}, known, set(parts)
+            again = {p: older[p] for p in new if p in older}
+            known.update(again)
+            new.difference_update(again)
+            whole = PLAIN.fullmatch(" ".join(new)) and "<|" not in text
+            plain = [p for p in new if whole or PLAIN.fullmatch(p) and "<|" not in p] if words else []
+            known.update(zip(plain, words(plain) if plain else []))
+            rest = new.difference(plain) if len(plain) < len(new) else []
+            known.update((p, np.array(found.ids, "<u4").tobytes())
+                         for p, found in zip(rest, tokenizer.encode_batch(list(rest), add_special_tokens=False)))
         return b"".join(map(known.__getitem__, parts))
 
     return encode
 
 
+def _word_encoder(vocabulary: str) -> Callable[[list[str]], list[bytes]] | None:
+    """Encode many plain parts in one call, if the vocabulary marks the ends of words.
+
+    Plain parts need no normalizing but lower case. They are split into words by the
+    vocabulary's own pattern, and the words' tokens are told apart by their end marks.
+    """
+    from tokenizers import Tokenizer
+
+    spec = json.loads(vocabulary)
+    suffix = spec["model"].get("end_of_word_suffix")
+    steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if not suffix or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")
+    split = re.compile(pattern).findall
+    spec |= {"normalizer": None, "added_tokens": []}
+    spec["pre_tokenizer"]["pretokenizers"] = [{"type": "WhitespaceSplit"}, steps[1]]
+    tokenizer = Tokenizer.from_str(json.dumps(spec))
+    ends = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
+    ends[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def encode(parts: list[str]) -> list[bytes]:
+        words = list(map(split, " ".join(parts).lower().split(" ")))
+        joined = " ".join(chain.from_iterable(words))
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        stops = np.concatenate(([0], np.flatnonzero(ends[ids]) + 1)) * 4
+        edges = stops[np.cumsum([0, *map(len, words)])].tolist()
+        raw = ids.tobytes()
+        return [raw[low:high] for low, high in zip(edges, edges[1:])]
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str, window: int, end_id: int,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's tokens and ``end_id``, cut at multiples of ``window``; no ids are kept, only their checksum."""
