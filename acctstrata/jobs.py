@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctstrata.config import DEFAULT_CONFIG
@@ -22,7 +22,7 @@ from acctstrata.operators.features import FEATURE_INPUTS, account_features as _f
 from acctstrata.plans import insights as I
 from acctstrata.plans import kpis as K
 from acctstrata.plans import reports as R
-from acctstrata.plans.cohorts import cohort_label
+from acctstrata.plans.cohorts import cohort_label, cohort_predicate
 from acctstrata.plans.display import report_display_text as _display
 from acctstrata.schema import ACCOUNT_COLUMNS, PARSED_COLUMNS
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts as _ingest, parse_fields, text_fields
@@ -37,9 +37,9 @@ DEPOSITS = COHORT_KEYS + ("deposit_count", "deposit_amount")
 FEATURES = ("acct_no", "account_status", "business_flag", "segment", "spend", "od_limit") + FEATURE_INPUTS
 
 
-def accounts(spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS) -> DataFrame:
-    """The canonical account table restricted to ``columns``."""
-    return _ingest(spark, landing_dir, tuple(dict.fromkeys(columns)))
+def accounts(spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS, only: Column | None = None) -> DataFrame:
+    """The canonical account table restricted to ``columns`` and to rows that fulfil ``only``."""
+    return _ingest(spark, landing_dir, tuple(dict.fromkeys(columns)), only)
 
 
 def features_of(spark, landing_dir, config=DEFAULT_CONFIG, columns=FEATURES) -> DataFrame:
@@ -185,127 +185,127 @@ def account_status_summary(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFra
 
 def account_type_summary(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open accounts by account type."""
-    return R.account_type_summary(accounts(spark, landing_dir, PAY), config)
+    return R.account_type_summary(accounts(spark, landing_dir, PAY, cohort_predicate("open", config)), config)
 
 
 def account_type_deposit_profile(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open accounts by account type with deposit means and medians."""
-    return R.account_type_deposit_profile(accounts(spark, landing_dir, PAY + DEPOSITS), config)
+    return R.account_type_deposit_profile(accounts(spark, landing_dir, PAY + DEPOSITS, cohort_predicate("open", config)), config)
 
 
 def deposit_distribution_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by deposit band."""
-    return R.deposit_distribution_personal(accounts(spark, landing_dir, DEPOSITS), config)
+    return R.deposit_distribution_personal(accounts(spark, landing_dir, DEPOSITS, cohort_predicate("personal", config)), config)
 
 
 def deposit_distribution_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts by deposit band."""
-    return R.deposit_distribution_business(accounts(spark, landing_dir, DEPOSITS), config)
+    return R.deposit_distribution_business(accounts(spark, landing_dir, DEPOSITS, cohort_predicate("business", config)), config)
 
 
 def approx_deposit_medians(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by deposit band with approximate medians."""
-    return R.approx_deposit_medians(accounts(spark, landing_dir, DEPOSITS), config)
+    return R.approx_deposit_medians(accounts(spark, landing_dir, DEPOSITS, cohort_predicate("personal", config)), config)
 
 
 def nsf_volume_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts and items per NSF band."""
-    return R.nsf_volume_personal(accounts(spark, landing_dir, VOLUME), config)
+    return R.nsf_volume_personal(accounts(spark, landing_dir, VOLUME, cohort_predicate("personal", config)), config)
 
 
 def nsf_volume_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts and items per NSF band."""
-    return R.nsf_volume_business(accounts(spark, landing_dir, VOLUME), config)
+    return R.nsf_volume_business(accounts(spark, landing_dir, VOLUME, cohort_predicate("business", config)), config)
 
 
 def nsf_pay_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts per NSF band with the pay rate (the flagship report)."""
-    return R.nsf_pay_personal(accounts(spark, landing_dir, PAY), config)
+    return R.nsf_pay_personal(accounts(spark, landing_dir, PAY, cohort_predicate("personal", config)), config)
 
 
 def nsf_pay_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts per NSF band with the pay rate."""
-    return R.nsf_pay_business(accounts(spark, landing_dir, PAY), config)
+    return R.nsf_pay_business(accounts(spark, landing_dir, PAY, cohort_predicate("business", config)), config)
 
 
 def nsf_behavior_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts per NSF band with activity means."""
-    return R.nsf_behavior_personal(accounts(spark, landing_dir, BEHAVIOR), config)
+    return R.nsf_behavior_personal(accounts(spark, landing_dir, BEHAVIOR, cohort_predicate("personal", config)), config)
 
 
 def nsf_behavior_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts per NSF band with activity means."""
-    return R.nsf_behavior_business(accounts(spark, landing_dir, BEHAVIOR), config)
+    return R.nsf_behavior_business(accounts(spark, landing_dir, BEHAVIOR, cohort_predicate("business", config)), config)
 
 
 def nsf_pay_by_cohort(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Personal and business NSF pay reports in one result."""
-    return R.nsf_pay_by_cohort(accounts(spark, landing_dir, PAY), config)
+    return R.nsf_pay_by_cohort(accounts(spark, landing_dir, PAY, cohort_predicate("labelled", config)), config)
 
 
 def benchmark_nsf_pay_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """The NSF pay report over all clients' open personal accounts pooled."""
-    return R.benchmark_nsf_pay_personal(accounts(spark, landing_dir, PAY), config)
+    return R.benchmark_nsf_pay_personal(accounts(spark, landing_dir, PAY, cohort_predicate("personal", config)), config)
 
 
 def od_status_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by overdraft programme status."""
-    return R.od_status_personal(accounts(spark, landing_dir, PAY + ("od_status",)), config)
+    return R.od_status_personal(accounts(spark, landing_dir, PAY + ("od_status",), cohort_predicate("personal", config)), config)
 
 
 def od_status_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts by overdraft programme status."""
-    return R.od_status_business(accounts(spark, landing_dir, PAY + ("od_status",)), config)
+    return R.od_status_business(accounts(spark, landing_dir, PAY + ("od_status",), cohort_predicate("business", config)), config)
 
 
 def reg_e_distribution(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by opt-in value as landed."""
-    return R.reg_e_distribution(accounts(spark, landing_dir, COHORT_KEYS + ("reg_e_flag",)), config)
+    return R.reg_e_distribution(accounts(spark, landing_dir, COHORT_KEYS + ("reg_e_flag",), cohort_predicate("personal", config)), config)
 
 
 def reg_e_eligibility_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by eligibility and opt-in value."""
     cols = COHORT_KEYS + ("od_status", "reg_e_flag")
-    return R.reg_e_eligibility_personal(accounts(spark, landing_dir, cols), config)
+    return R.reg_e_eligibility_personal(accounts(spark, landing_dir, cols, cohort_predicate("personal", config)), config)
 
 
 def reg_e_eligibility_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts by eligibility and opt-in value."""
     cols = COHORT_KEYS + ("od_status", "reg_e_flag")
-    return R.reg_e_eligibility_business(accounts(spark, landing_dir, cols), config)
+    return R.reg_e_eligibility_business(accounts(spark, landing_dir, cols, cohort_predicate("business", config)), config)
 
 
 def od_limit_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by overdraft limit."""
-    return R.od_limit_personal(accounts(spark, landing_dir, BEHAVIOR), config)
+    return R.od_limit_personal(accounts(spark, landing_dir, BEHAVIOR, cohort_predicate("personal", config)), config)
 
 
 def od_limit_business(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open business accounts with a known limit, by limit."""
-    return R.od_limit_business(accounts(spark, landing_dir, BEHAVIOR), config)
+    return R.od_limit_business(accounts(spark, landing_dir, BEHAVIOR, cohort_predicate("business", config)), config)
 
 
 def reg_e_behavior(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by opt-in value with volume, pay ratio and activity."""
-    return R.reg_e_behavior(accounts(spark, landing_dir, BEHAVIOR + ("reg_e_flag",)), config)
+    return R.reg_e_behavior(accounts(spark, landing_dir, BEHAVIOR + ("reg_e_flag",), cohort_predicate("personal", config)), config)
 
 
 def reg_e_by_year(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Opt-in rate of open personal accounts by opening year."""
     cols = COHORT_KEYS + ("open_date", "reg_e_flag")
-    return R.reg_e_by_year(accounts(spark, landing_dir, cols), config)
+    return R.reg_e_by_year(accounts(spark, landing_dir, cols, cohort_predicate("personal", config)), config)
 
 
 def reg_e_year_flag_counts(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Year band by opt-in value cross-tab in long form."""
     cols = COHORT_KEYS + ("open_date", "reg_e_flag")
-    return R.reg_e_year_flag_counts(accounts(spark, landing_dir, cols), config)
+    return R.reg_e_year_flag_counts(accounts(spark, landing_dir, cols, cohort_predicate("personal", config)), config)
 
 
 def opt_in_distribution(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Open personal accounts by normalised opt-in status."""
     cols = COHORT_KEYS + ("reg_e_flag",)
-    return R.opt_in_distribution(with_features(accounts(spark, landing_dir, cols + FEATURE_INPUTS), config), config)
+    return R.opt_in_distribution(with_features(accounts(spark, landing_dir, cols + FEATURE_INPUTS, cohort_predicate("personal", config)), config), config)
 
 
 def report_display_text(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
@@ -316,7 +316,7 @@ def report_display_text(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
 # Findings
 
 def _by_cohort(spark, landing_dir, columns, config) -> DataFrame:
-    rows = accounts(spark, landing_dir, columns)
+    rows = accounts(spark, landing_dir, columns, cohort_predicate("labelled", config))
     return rows.withColumn("cohort", cohort_label(config)).where(F.col("cohort").isNotNull())
 
 
@@ -332,7 +332,8 @@ def top_statuses(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
 
 def share_gap(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     """Per client and type, item share minus account share."""
-    return I.share_gap(account_type_deposit_profile(spark, landing_dir, config))
+    rows = accounts(spark, landing_dir, VOLUME, cohort_predicate("open", config))
+    return I.share_gap(R.account_type_shares(rows, config))
 
 
 def deposit_highlights(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
@@ -402,7 +403,7 @@ def client_nsf_pay_vs_benchmark(spark, landing_dir, config=DEFAULT_CONFIG) -> Da
     """Each client's NSF pay report beside the pooled benchmark for the same band."""
     from acctstrata.plans.quality import versus_benchmark
 
-    rows = accounts(spark, landing_dir, PAY)
+    rows = accounts(spark, landing_dir, PAY, cohort_predicate("personal", config))
     return versus_benchmark(R.nsf_pay_personal(rows, config), R.benchmark_nsf_pay_personal(rows, config))
 
 

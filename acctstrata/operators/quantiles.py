@@ -1,81 +1,46 @@
-"""Exact medians that scale to groups holding a large share of all rows.
+"""Exact medians by counting, in steps that never gather a group's rows in one task.
 
-Spark's exact ``median`` keeps a value -> count map per group and merges it in one
-task, so a client whose stratum holds billions of amounts in cents would hold millions
-of entries in one task.  ``exact_median`` instead finds the median in three
-distributed steps:
-
-1. Per group, the row count ``n`` and two approximate quantiles that bracket the
-   middle ranks (``percentile_approx``, a bounded sketch with rank error at most
-   ``n / accuracy``).  The bracket ``[0.5 - 4/accuracy, 0.5 + 4/accuracy]`` therefore
-   always contains the middle ranks; groups of at most ``4 * accuracy`` rows take the
-   whole value range.
-2. Each value is tagged with its group's bracket (a join with one row per group,
-   which adaptive execution broadcasts when it is small) and counted per distinct
-   value inside the bracket, plus one count of the values below it.  This is an
-   ordinary aggregation with map-side combining.
-3. A running sum over the few distinct values of each bracket gives exact ranks; the
-   median is the middle value, or the mean of the two middle values.
-
-If a bracket ever missed the middle ranks the job fails with an error instead of
-returning a wrong value.
+Equal values are counted first, so every later step handles distinct values only.  The
+counts are summed per coarse range of values (those that share their four leading
+digits), a running sum over a group's ranges finds the one or two that hold the middle
+ranks, and only the values of these are ranked one by one.  Every group takes the same
+path, whatever its size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+LEADING_DIGITS = 4
 
-def median_bracket(value: F.Column, accuracy: int = 10000):
-    """Aggregates giving a group's value count and a bracket around its middle ranks.
-
-    Returns ``(count, lo, hi)`` aggregate columns; groups of at most ``4 * accuracy``
-    values get the whole range.
-    """
-    eps = 1.0 / accuracy
-    probes = [max(0.0, 0.5 - 4 * eps), min(1.0, 0.5 + 4 * eps)]
-    n = F.count(value)
-    q = F.percentile_approx(value, probes, accuracy)
-    small = n <= 4 * accuracy
-    lo = F.when(small, F.lit(float("-inf"))).otherwise(q[0])
-    hi = F.when(small, F.lit(float("inf"))).otherwise(q[1])
-    return n, lo, hi
 
+def value_range(value: F.Column) -> F.Column:
+    """The range a value lies in: a number that never falls as the value grows."""
+    digits = F.length(F.floor(F.abs(value)).cast("decimal(38,0)").cast("string"))
+    unit = F.pow(F.lit(10.0), F.coalesce(digits, F.lit(38)) - LEADING_DIGITS)
+    return F.floor(value / unit) * unit
 
-def median_from_bracket(tagged: DataFrame, group_cols, out_col: str) -> DataFrame:
-    """Exact medians from values tagged with their group's ``_n``, ``_lo`` and ``_hi``.
 
-    ``tagged`` has the group columns, ``_v`` (non-null values), ``_n``, ``_lo`` and
-    ``_hi``.  Values below the bracket collapse into one null-valued row per group, the
-    rest are counted per distinct value, and a running sum gives exact ranks.
-    """
+def median_of_counts(counts: DataFrame, group_cols, out_col: str) -> DataFrame:
+    """Interpolated medians from ``_v`` (a value) and ``_c`` (how often its group has it)."""
     g = list(group_cols)
-    kept = tagged.where(F.col("_v") <= F.col("_hi")).select(
-        *g, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_w"))
-    counts = kept.groupBy(*g, "_n", "_w").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g).orderBy(F.col("_w").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    found = ranked.groupBy(*g).agg(
-        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") >= k1), F.col("_w"))).alias("_v1"),
-        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") >= k2), F.col("_w"))).alias("_v2"),
-        F.max(F.when(F.col("_w").isNull() & (F.col("_cum") >= k1), F.lit(1))).alias("_missed"),
-    )
-    missed = F.col("_missed").isNotNull() | F.col("_v1").isNull() | F.col("_v2").isNull()
-    median = F.when(
-        missed, F.raise_error(F.lit("median bracket missed the middle ranks")).cast("double")
-    ).when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(
-        F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5))
-    return found.select(*g, median.alias(out_col))
-
-
-def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "median",
-                 accuracy: int = 10000) -> DataFrame:
+    ranges = counts.groupBy(*g, value_range(F.col("_v")).alias("_range")).agg(
+        F.sum("_c").alias("_n"), F.collect_list(F.struct("_v", "_c")).alias("_values"))
+    group = Window.partitionBy(*g)
+    ranges = ranges.withColumn("_upto", F.sum("_n").over(group.orderBy("_range"))).withColumn("_all", F.sum("_n").over(group))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = ranges.where((F.col("_upto") >= low) & (F.col("_upto") - F.col("_n") < high))
+    values = middle.withColumn("_below", F.min(F.col("_upto") - F.col("_n")).over(group)).select(
+        *g, "_all", "_below", F.inline("_values"))
+    rank = F.col("_below") + F.sum("_c").over(group.orderBy("_v"))
+    found = values.withColumn("_rank", rank).groupBy(*g).agg(
+        F.min(F.when(F.col("_rank") >= low, F.col("_v"))).alias("_v1"),
+        F.min(F.when(F.col("_rank") >= high, F.col("_v"))).alias("_v2"))
+    return found.select(*g, (F.col("_v1") + (F.col("_v2") - F.col("_v1")) * 0.5).alias(out_col))
+
+
+def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "median") -> DataFrame:
     """Exact interpolated median of the non-null ``value_col`` per group.
 
     Returns the group columns and ``out_col``; groups without values are absent.
@@ -83,12 +48,6 @@ def exact_median(rows: DataFrame, group_cols, value_col: str, out_col: str = "me
     """
     g = list(group_cols)
     if not g:
-        rows, g = rows.withColumn("_all", F.lit(0)), ["_all"]
-        return exact_median(rows, g, value_col, out_col, accuracy).drop("_all")
+        return exact_median(rows.withColumn("_one", F.lit(0)), ["_one"], value_col, out_col).drop("_one")
     values = rows.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n, lo, hi = median_bracket(F.col("_v"), accuracy)
-    stats = values.groupBy(*g).agg(n.alias("_n"), lo.alias("_lo"), hi.alias("_hi")).select(
-        *[F.col(c).alias(f"_g_{c}") for c in g], "_n", "_lo", "_hi")
-    on = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in g]
-    tagged = values.join(stats, on=reduce(lambda a, b: a & b, on), how="inner").drop(*[f"_g_{c}" for c in g])
-    return median_from_bracket(tagged, g, out_col)
+    return median_of_counts(values.groupBy(*g, "_v").agg(F.count("*").alias("_c")), g, out_col)

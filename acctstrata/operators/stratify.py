@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from acctstrata.config import TOTAL_LABEL
 from acctstrata.functions.expr import round_even, safe_ratio
-from acctstrata.operators.quantiles import median_bracket
+from acctstrata.operators.quantiles import median_of_counts
 
 HAS_KEY = "_has_key"
 IS_TOTAL = "is_total"
@@ -93,8 +93,8 @@ def median_of(name: str, column: str, digits: int | None = None, few_values: boo
 
     With ``few_values`` (a column with a small value domain, such as a monthly deposit
     count) Spark's ``median`` aggregate is used: its per-group state is a value ->
-    count map, bounded by the domain.  Otherwise the distributed bracket-and-rank
-    method of ``acctstrata.operators.quantiles`` keeps every task's state bounded.
+    count map, bounded by the domain.  Otherwise the counting method of
+    ``acctstrata.operators.quantiles`` keeps every task's state bounded.
     """
     return Measure(name, "median_in_memory" if few_values else "median", column, digits)
 
@@ -161,41 +161,24 @@ def _share(s: Share) -> Column:
 
 
 def _with_medians(grouped, base, by, key_names, medians, total) -> DataFrame:
-    """Resolve distributed exact medians and join them onto the summary rows.
+    """Join exact medians onto the summary rows.
 
-    ``grouped`` already carries each median's value count and rank bracket per
-    grouping set (``_n_``, ``_lo_``, ``_hi_`` columns).  One ``explode`` gives every
-    input row once per grouping set it belongs to, tagged with the bracket by a join
-    with the summary rows (small: one per output row).
+    Values are counted per stratum once; the total row's counts are sums of these.
     """
-    from acctstrata.operators.quantiles import median_from_bracket
-
     group = [*by, *key_names, "_tot"]
-    sets = [F.struct(*[F.col(k).alias(k) for k in key_names], F.lit(False).alias("_tot"))]
-    if total:
-        sets.append(F.struct(*[F.lit(None).cast(base.schema[k].dataType).alias(k) for k in key_names],
-                             F.lit(True).alias("_tot")))
-    cols = sorted({m.column for m in medians})
-    exploded = base.select(*by, *cols, F.col(HAS_KEY), F.explode(F.array(*sets)).alias("_set"))
-    exploded = exploded.where(F.col("_set._tot") | F.col(HAS_KEY)).select(
-        *by, *[F.col(f"_set.{k}").alias(k) for k in key_names], F.col("_set._tot").alias("_tot"), *cols)
     out = grouped
     for m in medians:
-        brackets = grouped.select(
-            *[F.col(c).alias(f"_b_{c}") for c in [*by, *key_names]], F.col(IS_TOTAL).alias("_b__tot"),
-            F.col(f"_n_{m.name}").alias("_n"), F.col(f"_lo_{m.name}").alias("_lo"),
-            F.col(f"_hi_{m.name}").alias("_hi"))
-        on = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in group]
-        values = exploded.select(*group, F.col(m.column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        tagged = values.join(brackets, on=reduce(lambda a, b: a & b, on), how="inner").drop(
-            *[f"_b_{c}" for c in group])
-        med = median_from_bracket(tagged, group, m.name)
+        values = base.select(*by, *key_names, F.col(m.column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        counts = values.groupBy(*by, *key_names, "_v").agg(F.count("*").alias("_k"))
+        sets = [[*by, *key_names, "_v"]] + ([[*by, "_v"]] if total else [])
+        counts = counts.groupingSets(sets, *by, *key_names, "_v").agg(
+            F.sum("_k").alias("_c"), (F.grouping(key_names[0]) == 1).alias("_tot"))
+        med = median_of_counts(counts, group, m.name)
         med = med.select(*[F.col(c).alias(f"_m_{c}") for c in group],
                          round_even(F.col(m.name), m.digits).alias(m.name))
         on = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in [*by, *key_names]]
         on.append(F.col(IS_TOTAL) == F.col("_m__tot"))
-        out = out.join(med, on=reduce(lambda a, b: a & b, on), how="left").drop(
-            *[f"_m_{c}" for c in group], f"_n_{m.name}", f"_lo_{m.name}", f"_hi_{m.name}")
+        out = out.join(med, on=reduce(lambda a, b: a & b, on), how="left").drop(*[f"_m_{c}" for c in group])
     return out
 
 
@@ -235,13 +218,8 @@ def stratify(
     ).withColumn(HAS_KEY, has_key)
     sets = [by + key_names] + ([by] if total else [])
     medians = [m for m in measures if m.kind == "median"]
-    brackets = []
-    for m in medians:
-        n, lo, hi = median_bracket(F.col(m.column).cast("double"), m.accuracy)
-        brackets += [n.alias(f"_n_{m.name}"), lo.alias(f"_lo_{m.name}"), hi.alias(f"_hi_{m.name}")]
     grouped = base.groupingSets(sets, *by, *key_names).agg(
         *[m.aggregate() for m in measures if m.kind != "median"],
-        *brackets,
         (F.grouping(key_names[0]) == 1).alias(IS_TOTAL),
     )
     if medians:

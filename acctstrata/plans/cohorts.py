@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acctstrata.config import DEFAULT_CONFIG, ReportConfig
 from acctstrata.schema import NUMERIC_COLUMNS
 
-COHORTS = ("all", "open", "personal", "business")
+COHORTS = ("all", "open", "personal", "business", "labelled")
 
 
 def is_open(config: ReportConfig = DEFAULT_CONFIG) -> Column:
@@ -17,7 +17,7 @@ def is_open(config: ReportConfig = DEFAULT_CONFIG) -> Column:
 
 
 def cohort_predicate(kind: str, config: ReportConfig = DEFAULT_CONFIG) -> Column:
-    """Rows of a cohort: all, open, open personal or open business accounts."""
+    """Rows of a cohort: all, open, open personal, open business, or either of the last two."""
     if kind == "all":
         return F.lit(True)
     if kind == "open":
@@ -26,6 +26,8 @@ def cohort_predicate(kind: str, config: ReportConfig = DEFAULT_CONFIG) -> Column
         return is_open(config) & F.col("business_flag").isin(list(config.personal_codes))
     if kind == "business":
         return is_open(config) & F.col("business_flag").isin(list(config.business_codes))
+    if kind == "labelled":
+        return cohort_predicate("personal", config) | cohort_predicate("business", config)
     raise ValueError(f"unknown cohort {kind!r}; expected one of {COHORTS}")
 
 

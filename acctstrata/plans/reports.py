@@ -113,6 +113,17 @@ def account_type_deposit_profile(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT)
     )
 
 
+def account_type_shares(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
+    """Open accounts by business flag (null as 'Unknown') with their shares of accounts and items."""
+    share = dict(digits=None, floor_total=True, total_value_if_zero=0.0)
+    return stratify(
+        _prep(accounts, "open", config, False), by,
+        [("business_flag", F.coalesce(F.col("business_flag"), F.lit("Unknown")))],
+        [ACCOUNTS, ITEMS],
+        [Share("pct_accounts", "accounts", **share), Share("pct_items", "items", **share)],
+    )
+
+
 def _deposit_distribution(accounts, kind, config, by) -> DataFrame:
     rows = _prep(accounts, kind, config, True)
     return stratify(

@@ -5,14 +5,15 @@ again after it stopped part-way) counts once.  Because such copies are identical
 every field, any one of them can be kept; only the columns a caller needs travel,
 so a report that reads five fields shuffles five fields.  Parsing runs
 after the duplicate removal, in the shuffle's reduce tasks, so each line is parsed
-once; filters on code fields are still pushed below it to the scan.
+once.  A filter on code fields is applied to the landed text before the duplicate
+removal, where it reaches the scan; copies of a line pass or fail it together.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType
@@ -110,23 +111,28 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(*KEY_COLUMNS).dropDuplicates(list(KEY_COLUMNS))
 
 
-def canonical_accounts(parts, columns=ACCOUNT_COLUMNS) -> DataFrame:
+def canonical_accounts(parts, columns=ACCOUNT_COLUMNS, only: Column | None = None) -> DataFrame:
     """Union landed line tables, parse them and keep each (source_file, line_no) once.
 
     ``parts`` are DataFrames of landed lines with canonical headers.  The result has
-    client_id, source_file, line_no and the requested canonical columns.
+    client_id, source_file, line_no and the requested canonical columns.  ``only``
+    keeps rows by their code columns, which must be among ``columns``.
     """
     columns = tuple(columns)
-    text = dedupe_lines(reduce(DataFrame.unionByName, [text_fields(p, columns) for p in parts]))
+    texts = [text_fields(p, columns) for p in parts]
+    if only is not None:
+        texts = [t.where(only) for t in texts]
+    text = dedupe_lines(reduce(DataFrame.unionByName, texts))
     typed = parse_fields(text, columns)
     return typed.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *columns)
 
 
 def ingest_extracts(
-    spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS
+    spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS, only: Column | None = None
 ) -> DataFrame:
     """The canonical account table of a landing folder: one row per landed line.
 
-    ``columns`` narrows the canonical fields carried along (all by default).
+    ``columns`` narrows the canonical fields carried along (all by default) and
+    ``only`` the rows, by a predicate on code columns.
     """
-    return canonical_accounts(read_landed_lines(spark, landing_dir), columns)
+    return canonical_accounts(read_landed_lines(spark, landing_dir), columns, only)

@@ -26,5 +26,13 @@ def test_query_matches_reference_sql(spark, data_dir, tables, name):
     rel = duck(folder).sql(REFERENCE_SQL[name])
     assert set(df.columns) == set(rel.columns)
     expected = rel.select(*[f'"{c}"' for c in df.columns]).fetchall()
-    ok, why = rows_match([tuple(r) for r in df.collect()], expected)
+    means = {i for i, c in enumerate(df.columns) if c.startswith(("avg_", "mean_"))}
+    ok, why = rows_match([tuple(r) for r in df.collect()], expected, means)
     assert ok, why
+
+
+def test_comparison_tells_shares_apart():
+    assert not rows_match([("a", 45.0)], [("a", 45.1)])[0]
+    assert not rows_match([("a", 0.5)], [("a", 0.6)])[0]
+    assert rows_match([("a", 1804.58)], [("a", 1804.57)], {1})[0]
+    assert not rows_match([("a", 1804.58)], [("a", 1804.56)], {1})[0]

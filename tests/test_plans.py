@@ -1,5 +1,7 @@
 """Physical-plan properties: no Python evaluation, pruned scans, pushed filters."""
 
+import re
+
 from acctstrata import jobs
 
 
@@ -28,9 +30,15 @@ def test_one_shuffle_for_duplicate_removal_and_one_for_the_aggregate(spark, data
     assert plan.count("Expand") == 1
 
 
-def test_cohort_filter_reaches_the_scan_below_the_key_shuffle(spark, data_dir):
-    df = jobs.nsf_pay_personal(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all("DataFilters: [" in s and "Stat" in s.split("DataFilters:")[1] for s in scans)
-    assert plan.count("REPARTITION_BY_COL") == 1
+def pushed_filters(df) -> list[str]:
+    """The PushedFilters list of every scan, without the schema beside it."""
+    return re.findall(r"PushedFilters: \[([^\]]*\)?)\]", df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+
+
+def test_cohort_filter_reaches_both_scans(spark, data_dir):
+    filters = pushed_filters(jobs.nsf_pay_personal(spark, f"{data_dir}/sf0.001"))
+    assert len(filters) == 2
+    assert "AccountStatus" in filters[0] and "BusinessFlag" in filters[0]
+    assert "AcctStat" in filters[1] and "Business" in filters[1]
+    assert not any(pushed_filters(jobs.account_status_summary(spark, f"{data_dir}/sf0.001")))

@@ -6,21 +6,22 @@ import pytest
 from acctstrata.operators.quantiles import exact_median
 
 
-@pytest.mark.parametrize("accuracy", [10, 10000])
-def test_exact_median_matches_brute_force(spark, accuracy):
+def test_exact_median_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
-    sizes = {"hot": 5000, "mid": 333, "tiny": 1, "two": 2, "ties": 400}
+    sizes = {"hot": 5000, "mid": 333, "tiny": 1, "two": 2, "ties": 400, "signs": 900}
     for g, n in sizes.items():
         for i in range(n):
             if g == "ties":
                 v = float(rnd.choice([1, 2, 2, 3]))
+            elif g == "signs":
+                v = round(rnd.uniform(-1500, 1200), 2)
             else:
                 v = round(rnd.lognormvariate(5, 1), 2)
             rows.append((g, v))
     rows += [("hot", None), ("nulls", None), (None, 4.0), (None, 6.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v", accuracy=accuracy).collect()}
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v").collect()}
     expected = {}
     for g in set(r[0] for r in rows):
         vals = [v for k, v in rows if k == g and v is not None]
@@ -33,4 +34,4 @@ def test_exact_median_matches_brute_force(spark, accuracy):
 
 def test_exact_median_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in range(101)], "v double")
-    assert exact_median(df, [], "v", accuracy=5).collect()[0]["median"] == 50.0
+    assert exact_median(df, [], "v").collect()[0]["median"] == 50.0
