@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from acctstrata.llm.storage import materialize
 
 SHARD_ROWS, QUERY_ROWS = 4096, 512
+#: Reading also stops once only one row in so many can still qualify; these are resolved.
+RESOLVED = 8
 #: Scaled components beyond this could overflow a 64-bit score and are clipped to it.
 LARGEST = 2**24
 
@@ -33,36 +35,38 @@ def finite_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 class SortedLists:
-    """The sorted component lists of one shard."""
+    """The sorted component lists of one shard, each readable from either end."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
+        rows = np.argsort(vectors, axis=0, kind="stable").T
+        values = np.take_along_axis(vectors.T, rows, 1).astype(float)
+        self.rows = np.stack((rows, rows[:, ::-1]))
+        self.values = np.stack((values, values[:, ::-1]))
 
-    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the query's ``k`` best rows (ties to smaller ids), its own left out."""
+    def best(self, query: np.ndarray, own: int, k: int, known: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the query's ``k`` best rows (ties to smaller ids), its own left out.
+
+        Rows below ``known``, the k-th score that other shards have reached, may be missing.
+        """
         count, components = self.vectors.shape
-        order = np.where((query > 0)[:, None], self.order[:, ::-1], self.order)
-        gains = np.where((query > 0)[:, None], self.values[:, ::-1], self.values) * query[:, None].astype(float)
-        partial, at, step = np.zeros(count), 0, max(64, count // 8)
-        unread = np.ones((count, components), np.float32)
+        end, lists, weights = (query > 0).astype(int), np.arange(components), query.astype(float)
+        least = (self.values[end, lists, -1] * weights).astype(np.float32)
+        slack = 1 + 1e-4 * np.abs(self.values[:, :, 0] * weights).max(axis=0).sum()
+        partial, unread = np.zeros(count), np.ones((count, components), np.float32)
         others = self.ids != own
-        alive = others.copy()
-        while at < count:
-            rows, until = order[:, at:at + step], min(count, at + step)
-            partial += np.bincount(rows.ravel(), gains[:, at:until].ravel(), count)
-            unread[rows, np.arange(components)[:, None]] = 0
-            at = until
-            if at == count or others.sum() <= k:
-                break
-            lower = partial + unread @ gains[:, -1].astype(np.float32)
-            upper = partial + unread @ gains[:, at].astype(np.float32)
-            slack = 1 + 1e-4 * np.abs(gains[:, [0, -1]]).sum()
-            floor = np.partition(lower[others], -k)[-k]
+        alive, at, until = others, 0, count // (4 if known == -np.inf else 2)
+        while others.sum() > k and until < count:
+            rows = self.rows[end, lists, at:until]
+            partial += np.bincount(rows.ravel(), (self.values[end, lists, at:until] * weights[:, None]).ravel(), count)
+            unread[rows, lists[:, None]] = 0
+            reached = (self.values[end, lists, until] * weights).astype(np.float32)
+            lower, upper = partial + unread @ least, partial + unread @ reached
+            floor = max(known, np.partition(lower[others], -k)[-k])
             alive = others & (upper + slack >= floor - slack)
-            if alive.sum() <= 8 * k:
+            if alive.sum() <= max(8 * k, count // RESOLVED):
                 break
+            at, until = until, until + max(1, count // 8)
         left = np.flatnonzero(alive)
         scores = self.vectors[left] @ query
         top = np.lexsort((self.ids[left], -scores))[:k]
@@ -95,15 +99,22 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int =
         return df.groupBy(part).agg(members["vec_id"].alias(f"{name}_ids"), F.flatten(members["vector"]).alias(f"{name}_vectors"))
 
     spread = packed(everything, shards, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = spread.join(packed(asked, blocks, "block"), "block").repartition(shards * blocks, "shard", "block")
+    pairs = spread.join(packed(asked, blocks, "block"), "block")
+    pairs = pairs.repartitionByRange(max(1, shards * blocks // 4), "block", "shard").sortWithinPartitions("block")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, reached = None, None
         for pair in (p for batch in batches for p in batch.itertuples()):
             lists = SortedLists(np.asarray(pair.shard_ids), np.asarray(pair.shard_vectors, np.int64).reshape(-1, length["n"]))
             wanted = np.asarray(pair.block_vectors, np.int64).reshape(-1, length["n"])
-            for own, query in zip(pair.block_ids, wanted):
-                ids, scores = lists.best(query, own, k)
-                yield pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores})
+            if block != pair.block:
+                block, reached = pair.block, np.full((len(wanted), k), -np.inf)
+            found = []
+            for at, (own, query) in enumerate(zip(pair.block_ids, wanted)):
+                ids, scores = lists.best(query, own, k, reached[at, 0])
+                reached[at] = np.sort(np.concatenate((reached[at], scores)))[-k:]
+                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
+            yield pd.concat(found)
 
     found = pairs.mapInPandas(run, "query_id long, vec_id long, score long")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
