@@ -22,7 +22,7 @@ from acctstrata.llm.storage import materialize
 
 SHARD_ROWS, QUERY_ROWS = 4096, 512
 #: Reading also stops once only one row in so many can still qualify; these are resolved.
-RESOLVED = 8
+RESOLVED = 4
 #: Scaled components beyond this could overflow a 64-bit score and are clipped to it.
 LARGEST = 2**24
 
