@@ -15,8 +15,8 @@ from acctstrata.config import MISSING_TOKENS, OPT_IN_FALSE, OPT_IN_TRUE
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # yyyy-MM-dd or M/d/yyyy (one- or two-digit month and day), with an optional time.
 TIME_SUFFIX = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + TIME_SUFFIX + "$"
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + TIME_SUFFIX + "$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + TIME_SUFFIX + r"\z"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + TIME_SUFFIX + r"\z"
 # A file name whose first four characters are ASCII digits names its client.
 CLIENT_ID_PATTERN = r"^([0-9]{4})"
 UNKNOWN_CLIENT = "0000"
@@ -86,6 +86,11 @@ def count_value(value) -> Column:
     return finite(value).try_cast("long")
 
 
+def whole_count(text, value) -> Column:
+    """The count a decimal text states; plain integers stay exact beyond what a double holds."""
+    return F.coalesce(_col(text).try_cast("long"), count_value(value))
+
+
 def parse_decimal(c) -> Column:
     """Trimmed decimal text to double; anything else, or a non-finite value, is null."""
     return finite(decimal_value(decimal_text(c)))
@@ -93,12 +98,12 @@ def parse_decimal(c) -> Column:
 
 def parse_count(c) -> Column:
     """Decimal text truncated toward zero to a long; null when invalid or out of range."""
-    return count_value(decimal_value(decimal_text(c)))
+    return whole_count(decimal_text(c), decimal_value(decimal_text(c)))
 
 
 def parse_first_count(c, sep: str = "\t") -> Column:
     """A count read from the text before the first tab."""
-    return count_value(decimal_value(first_decimal_text(c, sep)))
+    return whole_count(first_decimal_text(c, sep), decimal_value(first_decimal_text(c, sep)))
 
 
 def parse_date(c) -> Column:

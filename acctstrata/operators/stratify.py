@@ -99,11 +99,6 @@ def median_of(name: str, column: str, digits: int | None = None, few_values: boo
     return Measure(name, "median_in_memory" if few_values else "median", column, digits)
 
 
-def median_in_memory_of(name: str, column: str, digits: int | None = None) -> Measure:
-    """Exact median with Spark's ``median`` aggregate (state grows with distinct values)."""
-    return Measure(name, "median_in_memory", column, digits)
-
-
 def approx_median_of(name: str, column: str, accuracy: int = 10000) -> Measure:
     return Measure(name, "approx_median", column, accuracy=accuracy)
 
@@ -252,21 +247,3 @@ def stratify(
     if columns is not None:
         out = out.select(*columns)
     return out
-
-
-def in_report_order(summary: DataFrame, sort_key: Column) -> DataFrame:
-    """Strata in ``sort_key`` order with each group's total row last."""
-    return summary.orderBy(F.col(IS_TOTAL).asc(), sort_key.asc_nulls_last())
-
-
-def strata(summary: DataFrame, labels=None, key: str | None = None) -> DataFrame:
-    """The stratum rows of a summary, optionally only those whose ``key`` is in labels."""
-    out = summary.where(~F.col(IS_TOTAL))
-    if labels is not None:
-        out = out.where(F.col(key).isin(list(labels)))
-    return out
-
-
-def totals(summary: DataFrame) -> DataFrame:
-    """The total rows of a summary."""
-    return summary.where(F.col(IS_TOTAL))

@@ -49,8 +49,3 @@ def fill_zero(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return df.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in present}
     )
-
-
-def drop_missing(df: DataFrame, columns) -> DataFrame:
-    """Drop rows lacking any of ``columns``."""
-    return df.dropna(subset=list(columns))

@@ -97,15 +97,6 @@ def alias_lookup() -> dict[str, str]:
     return lookup
 
 
-def resolve_column(columns, aliases) -> str | None:
-    """The first of ``columns`` whose normalised name is one of ``aliases``, else None."""
-    wanted = {normalize_header(a) for a in aliases}
-    for c in columns:
-        if normalize_header(c) in wanted:
-            return c
-    return None
-
-
 class DoubledHeaderError(ValueError):
     """Two headers of one input resolve to the same canonical column."""
 

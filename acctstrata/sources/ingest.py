@@ -20,16 +20,13 @@ from pyspark.sql.types import LongType
 
 from acctstrata.functions.parse import (
     client_id,
-    count_value,
     decimal_text,
     decimal_value,
     finite,
     first_decimal_text,
     missing_to_null,
-    parse_count,
     parse_date,
-    parse_decimal,
-    parse_first_count,
+    whole_count,
 )
 from acctstrata.schema import (
     ACCOUNT_COLUMNS,
@@ -52,20 +49,6 @@ def text_fields(lines: DataFrame, columns=ACCOUNT_COLUMNS) -> DataFrame:
     return lines.select(*cols)
 
 
-def parse_field(name: str):
-    """Typed value of one canonical field from its landed text, as one expression."""
-    raw = F.col(name)
-    if name in CODE_COLUMNS:
-        return missing_to_null(raw)
-    if name == "open_date":
-        return parse_date(raw)
-    if name == "deposit_count":
-        return parse_first_count(raw)
-    if name in AMOUNT_COLUMNS:
-        return parse_decimal(raw)
-    return parse_count(raw)
-
-
 def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") -> DataFrame:
     """Typed canonical columns from canonical text columns (other columns pass through).
 
@@ -86,11 +69,12 @@ def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") ->
     valued = trimmed.select(
         *[c for c in trimmed.columns if c not in stage.values()],
         *[decimal_value(stage[c]).alias(stage[c]) for c in numeric],
+        *[F.col(stage[c]).alias(f"_w_{c}") for c in numeric if ACCOUNT_TYPES[c] == LongType()],
     )
     out = []
     for c in columns:
         if c in numeric:
-            v = count_value(stage[c]) if ACCOUNT_TYPES[c] == LongType() else finite(stage[c])
+            v = whole_count(f"_w_{c}", stage[c]) if ACCOUNT_TYPES[c] == LongType() else finite(stage[c])
         elif c == "open_date":
             v = parse_date(c)
         else:

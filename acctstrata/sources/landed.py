@@ -12,12 +12,14 @@ Every landed field is text exactly as found in the file.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from acctstrata.schema import to_canonical
+from acctstrata.schema import canonical_names, to_canonical
 
 LANDED_TABLES = ("od_extract", "od_extract_alt")
 DELIVERY_TABLE = "extract_files"
@@ -49,25 +51,29 @@ def source_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def read_extract_csv(spark: SparkSession, paths, missing_tokens=None) -> DataFrame:
-    """Read headed UTF-8 extract CSV files as canonical text columns plus source_file.
+def csv_headers(spark: SparkSession, paths) -> dict[str, list[str]]:
+    """Header line -> the files that start with it.
 
-    Each file is read on its own with its own header, so files whose columns come
-    in different orders or under different spellings line up by meaning; the parts
-    are then combined by column name.  A leading byte-order mark is dropped by the
-    CSV reader.  Every field stays text; parsing happens in the ingest.
+    The first line of a file is the first row of the task that reads its first block.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+    firsts = lines.where("start = 0").groupBy("path").agg(F.first("value").alias("header"))
+    grouped = firsts.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return {r["header"].lstrip("\ufeff"): r["paths"] for r in grouped.orderBy("header").collect()}
+
+
+def read_extract_csv(spark: SparkSession, paths) -> DataFrame:
+    """Read headed UTF-8 extract CSV files or folders as canonical text columns plus source_file.
+
+    Files are grouped by their header line and each group is read by its own header, so
+    files whose columns come in different orders or spellings line up by meaning. A file
+    that names a column twice raises DoubledHeaderError. Every field stays text.
     """
-    if isinstance(paths, str):
-        paths = [paths]
     parts = []
-    for path in paths:
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-        part = to_canonical(raw).withColumn("source_file", F.col("_metadata.file_path"))
-        parts.append(part)
+    for header, files in csv_headers(spark, paths).items():
+        names = canonical_names(next(csv.reader([header])))
+        schema = StructType([StructField(n, StringType()) for n in names])
+        raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(files)
+        parts.append(raw.withColumn("source_file", F.col("_metadata.file_path")))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

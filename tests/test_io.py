@@ -1,12 +1,14 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from acctstrata.plans import reports as R
 from acctstrata.schema import DoubledHeaderError, canonical_names
 from acctstrata.sources.ingest import canonical_accounts
 from acctstrata.sources.landed import read_extract_csv
-from acctstrata.sources.sinks import read_accounts, write_accounts, write_reports
+from acctstrata.sources.sinks import read_accounts, write_accounts, write_report, write_reports
 
 # A made-up dirty extract: BOM, quoted header, stray spaces, dirty numbers, tabs.
 DIRTY_CSV = (
@@ -71,3 +73,25 @@ def test_csv_files_with_different_header_orders_line_up(spark, scratch):
     text = read_extract_csv(spark, [a, b])
     rows = sorted((r["acct_no"], r["account_status"], r["total_items"], r["segment"]) for r in text.collect())
     assert rows == [("0001", "O", "5", None), ("0002", "C", "7", "Consumer")]
+
+
+def test_csv_folder_with_mixed_column_orders(spark, scratch):
+    for name, text in (("a.csv", "AcctNo,Paid Items\na1,7\n"), ("b.csv", "\ufeffPAIDITEMS,Acct_No\n8,a2\n")):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = read_extract_csv(spark, scratch).select("acct_no", "paid_items").collect()
+    assert sorted(map(tuple, rows)) == [("a1", "7"), ("a2", "8")]
+
+
+def test_repeated_csv_header_is_named(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("AcctNo,Items,AcctNo\n1,2,3\n")
+    with pytest.raises(DoubledHeaderError, match="AcctNo"):
+        read_extract_csv(spark, scratch)
+
+
+def test_csv_report_keeps_arrays_as_text(spark, scratch):
+    path = os.path.join(scratch, "report")
+    write_report(spark.createDataFrame([("a", ["x", "y,z"])], "k string, v array<string>"), path, "csv")
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert [tuple(r) for r in back.collect()] == [("a", '["x","y,z"]')]

@@ -77,3 +77,10 @@ def test_ratio_rounds_half_to_even(spark, num, den, digits, expected):
 def test_round_even_matches_numpy_rule(spark):
     df = spark.createDataFrame([(0.125,), (0.375,), (2.5,)], "x double")
     assert [r[0] for r in df.select(round_even("x", 2)).collect()] == [0.12, 0.38, 2.5]
+
+
+def test_large_counts_stay_exact_and_dates_end_where_the_text_does(spark):
+    rows = [("9007199254740993", "2023-11-09 00:00:00\n"), ("1e2", "2023-11-09 00:00:00"), ("12.7", "11/9/2023")]
+    df = spark.createDataFrame(rows, "n string, d string")
+    got = [tuple(r) for r in df.select(parse_count("n"), parse_date("d")).collect()]
+    assert got == [(9007199254740993, None), (100, dt.date(2023, 11, 9)), (12, dt.date(2023, 11, 9))]

@@ -27,7 +27,8 @@ def expected_count(text):
     v = expected_decimal(text)
     if v is None or abs(v) >= 2**63:
         return None
-    return int(v)
+    t = text.strip(" \t\n\r\x0b\x0c")
+    return int(t) if re.fullmatch("[+-]?[0-9]+", t) else int(v)
 
 
 def expected_first_count(text):
