@@ -412,3 +412,10 @@ def repeated_accounts(spark, landing_dir) -> DataFrame:
     from acctstrata.plans.quality import repeated_accounts as run
 
     return run(accounts(spark, landing_dir, ("acct_no",)))
+
+
+def item_count_conflicts(spark, landing_dir) -> DataFrame:
+    """Account lines whose total, paid and returned items contradict each other."""
+    from acctstrata.plans.quality import item_count_conflicts as run
+
+    return run(accounts(spark, landing_dir, ("acct_no", "total_items", "paid_items", "returned_items")))
