@@ -24,9 +24,11 @@ from acctstrata.plans import kpis as K
 from acctstrata.plans import reports as R
 from acctstrata.plans.cohorts import cohort_label, cohort_predicate
 from acctstrata.plans.display import report_display_text as _display
+from acctstrata.plans.peers import ALL_SPELLINGS, client_peer_ranking as _ranking
 from acctstrata.schema import ACCOUNT_COLUMNS, PARSED_COLUMNS
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts as _ingest, parse_fields, text_fields
 from acctstrata.sources.landed import LANDED_TABLES, read_deliveries, read_landed_lines, read_table, source_files
+from acctstrata.sources.shared import new_folder
 from acctstrata.functions.parse import client_id
 
 COHORT_KEYS = ("acct_no", "account_status", "business_flag")
@@ -373,6 +375,30 @@ def behavior_contrast(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
     return I.behavior_contrast(nsf_behavior_personal(spark, landing_dir, config))
 
 
+def client_peer_ranking(spark, landing_dir, config=ALL_SPELLINGS) -> DataFrame:
+    """Clients ranked against each other by overdraft use, pay ratio and opt-in."""
+    only = cohort_predicate("labelled", config)
+    return _ranking(accounts(spark, landing_dir, PAY + ("reg_e_flag",), only), config)
+
+
+# Bundles of outputs
+
+def report_pack(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:
+    """Write the account table and the whole report bundle; return what was written, read back."""
+    from acctstrata.plans.pack import BUNDLE, run_report_pack
+
+    paths = run_report_pack(spark, landing_dir, out_dir or new_folder(spark, "report-pack"), config, names=BUNDLE, parallel_jobs=4)
+    return spark.read.parquet(paths["contents"])
+
+
+def report_book(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:
+    """Write every report's display text as CSV in reading order; return all of it, read back."""
+    from acctstrata.plans.pack import read_report_book, write_report_book
+
+    run = write_report_book(accounts(spark, landing_dir), out_dir or new_folder(spark, "report-book"), config)
+    return read_report_book(spark, run)
+
+
 # Streaming
 
 def incremental_extract_ingest(spark, landing_dir, work_dir: str | None = None) -> DataFrame:

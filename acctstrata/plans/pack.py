@@ -4,14 +4,19 @@ Spark does not share work between actions, so running twenty reports straight fr
 the landed tables would parse and de-duplicate the landed lines twenty times.  The
 pack writes the canonical account table once (Parquet, partitioned by client), which
 also cuts the lineage so a lost executor only recomputes from that table, and then
-reads it back for every report, KPI and finding.  Each output goes to its own folder
-and replaces an earlier run's.
+reads it back for every report, KPI and finding. The summary by client, cohort and NSF
+band, from which nine outputs derive, is stored once as well.
+
+Every run writes a new folder below the output folder, named by its time, and lists its
+outputs in ``contents`` at the very end. ``latest_run`` finds the newest complete run, so
+a run that fails leaves the earlier one in force, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,38 +28,63 @@ from acctstrata.operators.features import account_features, with_features
 from acctstrata.plans import insights as I
 from acctstrata.plans import kpis as K
 from acctstrata.plans import reports as R
+from acctstrata.plans.book import book_rows, text_table
 from acctstrata.plans.cohorts import cohort_label
 from acctstrata.plans.display import report_display_text
+from acctstrata.sources.csv_files import load_csv_folder
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts
 from acctstrata.sources.landed import read_deliveries
-from acctstrata.sources.sinks import read_accounts, write_accounts, write_report
+from acctstrata.sources.sinks import read_accounts, read_report, write_accounts, write_report
 
 BY_COHORT = ("client_id", "cohort")
 
 
-def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict:
-    """Every report, KPI table and finding of one account table, by name (lazy)."""
+#: The reports that go into a bundle for a client.
+REPORTS = (
+    "account_status_summary", "account_type_summary", "account_type_deposit_profile", "reg_e_distribution",
+    "reg_e_behavior", "reg_e_by_year", "deposit_distribution_personal", "deposit_distribution_business",
+    "nsf_volume_personal", "nsf_volume_business", "nsf_pay_personal", "nsf_pay_business", "nsf_behavior_personal",
+    "nsf_behavior_business", "od_status_personal", "od_status_business", "reg_e_eligibility_personal",
+    "reg_e_eligibility_business", "od_limit_personal", "od_limit_business",
+)
+BUNDLE = ("run_manifest", "delivery_validation", *REPORTS)
+
+
+def nsf_by_cohort(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The NSF behavior summary of each client's open personal and business accounts."""
+    rows = accounts.withColumn("cohort", cohort_label(config)).where(F.col("cohort").isNotNull())
+    return R.nsf_summary(rows, None, config, BY_COHORT, "behavior")
+
+
+def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG, nsf: DataFrame | None = None) -> dict:
+    """Every report, KPI table and finding of one account table, by name (lazy).
+
+    ``nsf`` is the stored result of ``nsf_by_cohort``, if there is one.
+    """
+    nsf = nsf_by_cohort(accounts, config) if nsf is None else nsf
+
+    def nsf_report(cohort, columns):
+        return nsf.where(F.col("cohort") == cohort).select("client_id", *columns)
+
     features = with_features(accounts, config)
     by_cohort = accounts.withColumn("cohort", cohort_label(config)).where(F.col("cohort").isNotNull())
     status = R.account_status_summary(accounts, config)
-    volume = R.nsf_summary(by_cohort, None, config, BY_COHORT, "volume")
-    pay = R.nsf_pay_by_cohort(accounts, config)
-    behavior = R.nsf_behavior_personal(accounts, config)
-    profile = R.account_type_deposit_profile(accounts, config)
+    pay = nsf.select(*BY_COHORT, *R.NSF_PAY_COLUMNS)
+    behavior = nsf_report("personal", R.NSF_BEHAVIOR_COLUMNS)
     deposits = R._deposit_distribution(by_cohort, "all", config, BY_COHORT)
     return {
         "account_status_summary": status,
         "account_type_summary": R.account_type_summary(accounts, config),
-        "account_type_deposit_profile": profile,
+        "account_type_deposit_profile": R.account_type_deposit_profile(accounts, config),
         "deposit_distribution_personal": R.deposit_distribution_personal(accounts, config),
         "deposit_distribution_business": R.deposit_distribution_business(accounts, config),
         "approx_deposit_medians": R.approx_deposit_medians(accounts, config),
-        "nsf_volume_personal": R.nsf_volume_personal(accounts, config),
-        "nsf_volume_business": R.nsf_volume_business(accounts, config),
-        "nsf_pay_personal": R.nsf_pay_personal(accounts, config),
-        "nsf_pay_business": R.nsf_pay_business(accounts, config),
+        "nsf_volume_personal": nsf_report("personal", R.NSF_VOLUME_COLUMNS),
+        "nsf_volume_business": nsf_report("business", R.NSF_VOLUME_COLUMNS),
+        "nsf_pay_personal": nsf_report("personal", R.NSF_PAY_COLUMNS),
+        "nsf_pay_business": nsf_report("business", R.NSF_PAY_COLUMNS),
         "nsf_behavior_personal": behavior,
-        "nsf_behavior_business": R.nsf_behavior_business(accounts, config),
+        "nsf_behavior_business": nsf_report("business", R.NSF_BEHAVIOR_COLUMNS),
         "nsf_pay_by_cohort": pay,
         "benchmark_nsf_pay_personal": R.benchmark_nsf_pay_personal(accounts, config),
         "od_status_personal": R.od_status_personal(accounts, config),
@@ -79,11 +109,11 @@ def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> di
         "frequent_user_rate": K.frequent_user_rate(features),
         "item_disposition": I.item_disposition(status),
         "top_statuses": I.top_statuses(status),
-        "share_gap": I.share_gap(profile),
+        "share_gap": I.share_gap(R.account_type_shares(accounts, config)),
         "deposit_highlights": I.deposit_highlights(deposits),
-        "nsf_tail": I.nsf_tail(volume),
-        "nsf_concentration": I.nsf_concentration(volume),
-        "zero_nsf_gap": I.zero_nsf_gap(volume),
+        "nsf_tail": I.nsf_tail(nsf),
+        "nsf_concentration": I.nsf_concentration(nsf),
+        "zero_nsf_gap": I.zero_nsf_gap(nsf),
         "pay_ratio_gap": I.pay_ratio_gap(pay),
         "behavior_contrast": I.behavior_contrast(behavior),
         "extract_profile": P.extract_profile(accounts),
@@ -95,56 +125,107 @@ def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> di
     }
 
 
+def stored_format(name: str, fmt: str) -> str:
+    """Display text is always stored as CSV, other outputs as asked."""
+    return "csv" if name == "report_display_text" else fmt
+
+
+def new_run(out_dir: str) -> str:
+    """The path of a new run's folder; later runs have later names."""
+    return f"{out_dir.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest run that wrote all its outputs."""
+    contents = spark.read.parquet(f"{out_dir.rstrip('/')}/*/contents")
+    run = F.regexp_extract("_metadata.file_path", "([^/]*)/contents/[^/]*$", 1)
+    return f"{out_dir.rstrip('/')}/{contents.agg(F.max(run)).first()[0]}"
+
+
 def run_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
-               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write the canonical account table and the delivery validation under out_dir.
+               config: ReportConfig = DEFAULT_CONFIG) -> tuple[str, DataFrame]:
+    """Write the canonical account table and the delivery validation to a new run's folder.
 
-    ``out_dir/accounts`` is partitioned by client_id and replaced on every run;
-    ``out_dir/delivery_validation`` lists each delivery's missing and doubled columns.
-    Returns the failing deliveries (lazy), so a caller can stop or report on them.
+    Returns the folder and the failing deliveries (lazy), so a caller can stop or report
+    on them.
     """
-    out_dir = out_dir.rstrip("/")
-    write_accounts(ingest_extracts(spark, landing_dir), f"{out_dir}/accounts")
+    run = new_run(out_dir)
+    write_accounts(ingest_extracts(spark, landing_dir), f"{run}/accounts")
+    write_report(D.delivery_validation(read_deliveries(spark, landing_dir), config), f"{run}/delivery_validation")
+    return run, spark.read.parquet(f"{run}/delivery_validation").where(~F.col("passes"))
+
+
+def run_report_pack(spark: SparkSession, landing_dir: str, out_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                    as_of: dt.date | None = None, fmt: str = "parquet", names=None, parallel_jobs: int = 1) -> dict:
+    """Ingest a landing folder and write the account table and every report; name -> path."""
     validation = D.delivery_validation(read_deliveries(spark, landing_dir), config)
-    write_report(validation, f"{out_dir}/delivery_validation")
-    return spark.read.parquet(f"{out_dir}/delivery_validation").where(~F.col("passes"))
-
-
-def run_report_pack(
-    spark: SparkSession,
-    landing_dir: str,
-    out_dir: str,
-    config: ReportConfig = DEFAULT_CONFIG,
-    as_of: dt.date | None = None,
-    fmt: str = "parquet",
-    names=None,
-    parallel_jobs: int = 1,
-) -> dict:
-    """Ingest a landing folder and write the account table and every report under out_dir.
-
-    Layout: ``out_dir/accounts`` (partitioned by client_id), ``out_dir/reports/<name>``
-    for each report, plus ``run_manifest`` and ``delivery_validation`` beside them.
-    Returns name -> path of everything written.  The reports are independent Spark
-    jobs over the stored table, so up to ``parallel_jobs`` of them are submitted at
-    once from driver threads; the scheduler interleaves their tasks on the executors.
+    return write_pack(ingest_extracts(spark, landing_dir), validation, out_dir, config, as_of, fmt, names, parallel_jobs)
+
+
+def run_csv_pack(spark: SparkSession, csv_dir: str, out_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                 as_of: dt.date | None = None, fmt: str = "parquet", names=None, parallel_jobs: int = 1) -> dict:
+    """Load a folder of CSV files and write their account table and every report; name -> path.
+
+    ``delivery_validation`` lists every file, with the missing and doubled columns of the
+    rejected ones.
     """
-    out_dir = out_dir.rstrip("/")
-    accounts_path = f"{out_dir}/accounts"
-    write_accounts(ingest_extracts(spark, landing_dir), accounts_path)
-    accounts = read_accounts(spark, accounts_path)
-    outputs = reports_of(accounts, config)
-    outputs["run_manifest"] = D.run_manifest(accounts.select(*KEY_COLUMNS), as_of)
-    outputs["delivery_validation"] = D.delivery_validation(read_deliveries(spark, landing_dir), config)
-    paths = {"accounts": accounts_path}
-    todo = [(n, df) for n, df in outputs.items() if names is None or n in names]
-
-    def write(item):
-        name, df = item
-        path = f"{out_dir}/reports/{name}"
-        write_report(df, path, "csv" if name == "report_display_text" else fmt)
-        return name, path
+    accounts, verdicts = load_csv_folder(spark, csv_dir, config)
+    return write_pack(accounts, verdicts, out_dir, config, as_of, fmt, names, parallel_jobs)
+
+
+def write_pack(accounts: DataFrame, validation: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+               as_of: dt.date | None = None, fmt: str = "parquet", names=None, parallel_jobs: int = 1) -> dict:
+    """Write ``accounts`` and the reports on them (``names``, or all) to a new run's folder.
+
+    Each output has a subfolder of its name. Returns name -> path of everything written.
+    The reports are independent Spark jobs over the stored table, so up to
+    ``parallel_jobs`` of them are submitted at once from driver threads.
+    """
+    spark, run = accounts.sparkSession, new_run(out_dir)
+    paths = {"accounts": f"{run}/accounts"}
+    write_accounts(accounts, paths["accounts"])
+    stored = read_accounts(spark, paths["accounts"])
+    write_report(nsf_by_cohort(stored, config), f"{run}/nsf_by_cohort")
+    outputs = reports_of(stored, config, spark.read.parquet(f"{run}/nsf_by_cohort"))
+    outputs["run_manifest"] = D.run_manifest(stored.select(*KEY_COLUMNS), as_of)
+    outputs["delivery_validation"] = validation
+    todo = [n for n in outputs if names is None or n in names]
+
+    def write(name):
+        write_report(outputs[name], f"{run}/{name}", stored_format(name, fmt))
+        return name, f"{run}/{name}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        for name, path in pool.map(write, todo):
-            paths[name] = path
+        paths.update(pool.map(write, todo))
+    paths["contents"] = f"{run}/contents"
+    write_report(pack_contents(spark, {n: p for n, p in paths.items() if n != "contents"}, fmt), paths["contents"])
     return paths
+
+
+def pack_contents(spark: SparkSession, paths: dict, fmt: str = "parquet") -> DataFrame:
+    """Per stored output: its columns by code point, its rows and its distinct clients."""
+    parts = []
+    for name, path in paths.items():
+        df = read_accounts(spark, path) if name == "accounts" else read_report(spark, path, stored_format(name, fmt))
+        clients = F.count_distinct("client_id") if "client_id" in df.columns else F.lit(None).cast("long")
+        parts.append(df.agg(F.count("*").alias("rows"), clients.alias("clients")).select(
+            F.lit(name).alias("output"), F.array(*map(F.lit, sorted(df.columns))).alias("column_names"), "rows", "clients"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_report_book(accounts: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> str:
+    """Write each report's text table as CSV, rows in reading order, to a new run's folder."""
+    spark, run = accounts.sparkSession, new_run(out_dir)
+    write_accounts(accounts, f"{run}/accounts")
+    stored = read_accounts(spark, f"{run}/accounts")
+    write_report(nsf_by_cohort(stored, config), f"{run}/nsf_by_cohort")
+    reports = reports_of(stored, config, spark.read.parquet(f"{run}/nsf_by_cohort"))
+    for name in REPORTS:
+        write_report(text_table(reports[name]).orderBy("client_id", "row_no"), f"{run}/{name}", "csv")
+    return run
+
+
+def read_report_book(spark: SparkSession, run: str) -> DataFrame:
+    """The text tables of a run in one, a row for each measure."""
+    rows = book_rows({name: read_report(spark, f"{run}/{name}", "csv") for name in REPORTS})
+    return rows.withColumn("row_no", F.col("row_no").cast("int")).fillna("", ["label", "sublabel", "text"])

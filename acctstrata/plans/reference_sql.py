@@ -637,7 +637,7 @@ REPEATED_ACCOUNTS_SQL = _with(
     "AS lines_without_account, count(acct_no) AS distinct_accounts, "
     "count(*) FILTER (WHERE acct_no IS NOT NULL AND n > 1) AS repeated_accounts, "
     "coalesce(sum(n) FILTER (WHERE acct_no IS NOT NULL AND n > 1), 0)::BIGINT AS lines_on_repeated, "
-    "coalesce(sum(n) FILTER (WHERE acct_no IS NOT NULL AND NOT regexp_full_match(acct_no, '[0-9]*[1-9][0-9]*')), 0)::BIGINT "
+    "coalesce(sum(n) FILTER (WHERE acct_no IS NOT NULL AND NOT regexp_matches(acct_no, '[1-9]')), 0)::BIGINT "
     "AS placeholder_lines FROM (SELECT client_id, acct_no, count(*) AS n FROM accounts GROUP BY ALL) GROUP BY client_id"
 )
 

@@ -8,7 +8,7 @@ narrow the grouping: ``by=()`` pools all clients into one portfolio, and adding
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctstrata.config import DEFAULT_CONFIG, TOTAL_LABEL, ReportConfig
@@ -403,31 +403,25 @@ def reg_e_by_year(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
 def reg_e_year_flag_counts(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
     """Year band x opt-in value cross-tab in long form, zero-filled, with flag totals.
 
-    One aggregate counts each (year band, flag) cell.  The cells of a group are then
-    gathered into one small array (at most year bands x flag values entries, the size
-    of the group's output) from which every pair, zero-filled, and every flag total
-    is generated, so the counting shuffle runs once and no join is needed.
+    One aggregate counts each (year band, flag) cell. Every flag then gets one cell for
+    each year band that its group knows, so nothing larger than the list of year bands
+    is ever gathered and no join is needed.
     """
     by = list(by)
     rows = _dated_flags(accounts, config)
     cells = rows.groupBy(*by, "year_bin", "reg_e_flag").agg(F.count("acct_no").alias("accounts"))
-    per_group = cells.groupBy(*by).agg(
-        F.collect_list(F.struct("year_bin", "reg_e_flag", "accounts")).alias("_cells"))
-    years = F.array_distinct(F.transform("_cells", lambda c: c["year_bin"]))
-    flags = F.array_distinct(F.transform("_cells", lambda c: c["reg_e_flag"]))
-
-    def total(matching):
-        return F.aggregate(F.filter("_cells", matching), F.lit(0).cast("long"),
-                           lambda acc, c: acc + c["accounts"])
-
-    pairs = F.flatten(F.transform(years, lambda y: F.transform(flags, lambda f: F.struct(
-        y.alias("year_bin"), f.alias("reg_e_flag"), F.lit(False).alias(IS_TOTAL),
-        total(lambda c: (c["year_bin"] == y) & (c["reg_e_flag"] == f)).alias("accounts")))))
-    flag_totals = F.transform(flags, lambda f: F.struct(
-        F.lit(TOTAL_LABEL).alias("year_bin"), f.alias("reg_e_flag"), F.lit(True).alias(IS_TOTAL),
-        total(lambda c: c["reg_e_flag"] == f).alias("accounts")))
-    out = per_group.select(*by, F.explode(F.concat(pairs, flag_totals)).alias("_r"))
-    return out.select(*by, "_r.year_bin", "_r.reg_e_flag", F.col(f"_r.{IS_TOTAL}").alias(IS_TOTAL), "_r.accounts")
+    years = F.collect_set("year_bin").over(Window.partitionBy(*by))
+    flags = cells.withColumn("_years", years).groupBy(*by, "reg_e_flag").agg(
+        F.first("_years").alias("_years"), F.sum("accounts").alias("_total"),
+        F.map_from_entries(F.collect_list(F.struct("year_bin", "accounts"))).alias("_counts"))
+
+    def cell(year, is_total, accounts):
+        return F.struct(year.alias("year_bin"), F.lit(is_total).alias(IS_TOTAL), accounts.alias("accounts"))
+
+    grid = F.transform("_years", lambda y: cell(y, False, F.coalesce(F.try_element_at("_counts", y), F.lit(0))))
+    total = F.array(cell(F.lit(TOTAL_LABEL), True, F.col("_total")))
+    out = flags.select(*by, "reg_e_flag", F.explode(F.concat(grid, total)).alias("_r"))
+    return out.select(*by, "_r.year_bin", "reg_e_flag", F.col(f"_r.{IS_TOTAL}").alias(IS_TOTAL), "_r.accounts")
 
 
 def opt_in_distribution(features, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:

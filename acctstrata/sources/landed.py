@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,15 @@ def csv_headers(spark: SparkSession, paths) -> dict[str, list[str]]:
 
     The first line of a file is the first row of the task that reads its first block.
     """
-    lines = spark.read.text(paths).select(
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
     firsts = lines.where("start = 0").groupBy("path").agg(F.first("value").alias("header"))
     grouped = firsts.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    return {r["header"].lstrip("\ufeff"): r["paths"] for r in grouped.orderBy("header").collect()}
+    found: dict[str, list[str]] = {}
+    for r in grouped.orderBy("header").toLocalIterator():
+        # Spark reports paths percent-encoded, but reads plain ones.
+        found.setdefault(r["header"].lstrip("\ufeff"), []).extend(map(unquote, r["paths"]))
+    return found
 
 
 def read_extract_csv(spark: SparkSession, paths) -> DataFrame:

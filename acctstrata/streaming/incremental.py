@@ -1,50 +1,27 @@
 """Incremental ingest: landed lines -> the canonical account table, each line once.
 
-Both landed layouts are read as file streams.  Each micro-batch is parsed into the
-canonical schema, then a streaming ``dropDuplicates`` on (source_file, line_no)
-keeps every landed line once across batches and restarts: the keys already written
-live in the checkpointed state store, and the Parquet file sink commits each batch
-exactly once through its metadata log.  So stopping and restarting the job neither
-loses nor repeats rows, and the table ends equal to the batch ingest.
-
-No watermark is used: files may land months after their extract date and must
-still be ingested, so no key may ever be evicted from the state.  The RocksDB state
-store keeps that state on executor disk rather than in memory.
+Both landed layouts are read as file streams. Each micro-batch is parsed into the
+canonical schema, and lines whose (source_file, line_no) the account table already holds
+are left out before the rest is appended. The table itself thus remembers what has been
+ingested: the stream keeps no state, however many lines have landed, and files may arrive
+months late. A batch that stopped half-way is read again after a restart; the part it had
+written is found in the table and not written twice. One stream at a time may write to a
+table.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acctstrata.functions.parse import client_id
-from acctstrata.schema import ACCOUNT_COLUMNS, to_canonical
-from acctstrata.sources.ingest import KEY_COLUMNS, parse_fields, text_fields
+from acctstrata.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, to_canonical
+from acctstrata.sources.ingest import KEY_COLUMNS, dedupe_lines, parse_fields, text_fields
 from acctstrata.sources.landed import LANDED_TABLES, table_path
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    A session in local mode without the setting gets a new folder of its own, since
-    there every task runs on this machine; on a cluster the setting is required.
-    """
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="acctstrata-checkpoint-"))
-        d = sc.getCheckpointDir()
-    return d.rstrip("/")
+from acctstrata.sources.shared import new_folder
+from acctstrata.sources.sinks import read_accounts
 
 
 def stream_path(path: str) -> str:
@@ -70,12 +47,25 @@ def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def canonical_stream(streams) -> DataFrame:
-    """Union of landed line streams, parsed, each (source_file, line_no) kept once."""
+    """Union of landed line streams, parsed into the canonical schema; repeated lines stay."""
     typed = [parse_fields(text_fields(s, ACCOUNT_COLUMNS), ACCOUNT_COLUMNS) for s in streams]
-    lines = reduce(DataFrame.unionByName, typed).dropDuplicates(list(KEY_COLUMNS))
+    lines = reduce(DataFrame.unionByName, typed)
     return lines.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *ACCOUNT_COLUMNS)
 
 
+def append_new_lines(lines: DataFrame, table_dir: str) -> None:
+    """Append the lines whose key the account table lacks, each once.
+
+    Only the partitions of clients that occur in ``lines`` are searched.
+    """
+    stored = read_accounts(lines.sparkSession, table_dir).select("client_id", *KEY_COLUMNS)
+    stored = stored.join(lines.select("client_id").distinct(), "client_id", "left_semi").alias("stored")
+    new = dedupe_lines(lines).alias("new")
+    same = [new[k].eqNullSafe(stored[k]) for k in KEY_COLUMNS]
+    fresh = new.join(stored, reduce(lambda x, y: x & y, same), "left_anti")
+    fresh.hint("rebalance", "client_id").write.mode("append").partitionBy("client_id").parquet(table_dir)
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     sources,
@@ -90,37 +80,28 @@ def start_incremental_ingest(
     where the last run stopped.  With ``available_now`` the query processes what has
     landed and stops; otherwise it keeps running.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # An empty table, so that the first batch has one to look at.
+    spark.createDataFrame([], ACCOUNT_SCHEMA).write.mode("ignore").partitionBy("client_id").parquet(table_dir)
     streams = [landed_stream(spark, p, max_files_per_trigger) for p in sources]
     writer = (
-        canonical_stream(streams)
-        .writeStream.format("parquet")
-        .partitionBy("client_id")
+        canonical_stream(streams).writeStream
+        .foreachBatch(lambda lines, _: append_new_lines(lines, table_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_dir)
-
-
-def read_account_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The maintained account table in canonical column order."""
-    from acctstrata.sources.sinks import read_accounts
-
-    return read_accounts(spark, table_dir)
+    return writer.start()
 
 
 def incremental_extract_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the incremental ingest over a landing folder until caught up; return the table.
 
-    The table and checkpoint go to ``work_dir``, by default a new folder under the
-    session's shared checkpoint folder.
+    The table and checkpoint go to ``work_dir``. Calls with the same ``work_dir`` carry on
+    where the last one stopped; without it, each call starts anew in a new shared folder.
     """
-    work = (work_dir or f"{shared_work_dir(spark)}/incremental-ingest-{uuid.uuid4().hex}").rstrip("/")
+    work = (work_dir or new_folder(spark, "incremental-ingest")).rstrip("/")
     sources = [table_path(landing_dir, t) for t in LANDED_TABLES]
     query = start_incremental_ingest(spark, sources, f"{work}/accounts", f"{work}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_account_table(spark, f"{work}/accounts")
+    return read_accounts(spark, f"{work}/accounts")

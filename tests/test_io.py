@@ -2,10 +2,12 @@ import os
 
 import pytest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from acctstrata.plans import reports as R
 from acctstrata.schema import DoubledHeaderError, canonical_names
+from acctstrata.sources.csv_files import load_csv_folder
 from acctstrata.sources.ingest import canonical_accounts
 from acctstrata.sources.landed import read_extract_csv
 from acctstrata.sources.sinks import read_accounts, write_accounts, write_report, write_reports
@@ -55,7 +57,8 @@ def test_reports_and_accounts_round_trip(spark, data_dir, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, acc.collect()))
     report = R.nsf_pay_personal(back)
     paths = write_reports({"nsf_pay_personal": report}, os.path.join(scratch, "reports"))
-    write_reports({"nsf_pay_personal": report}, os.path.join(scratch, "reports"))
+    with pytest.raises(AnalysisException):  # what is there stays
+        write_reports({"nsf_pay_personal": report}, os.path.join(scratch, "reports"))
     again = spark.read.parquet(paths["nsf_pay_personal"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
     write_reports({"nsf_pay_personal": report}, os.path.join(scratch, "csv"), fmt="csv")
@@ -95,3 +98,18 @@ def test_csv_report_keeps_arrays_as_text(spark, scratch):
     write_report(spark.createDataFrame([("a", ["x", "y,z"])], "k string, v array<string>"), path, "csv")
     back = spark.read.option("header", True).option("escape", '"').csv(path)
     assert [tuple(r) for r in back.collect()] == [("a", '["x","y,z"]')]
+
+
+def test_csv_folder_rejects_bad_headers_and_keeps_every_record(spark, scratch):
+    # Made-up client files: a name with a blank, a quoted line break, equal records, and one file without paid items.
+    folder = os.path.join(scratch, "in")
+    os.makedirs(os.path.join(folder, "2026"))
+    good = "Business,Acct Stat,AcctNo,Notes,Items Paid,Total NSF,Notes\nP,O,7,\"a\nb\",1,2,x\nP,O,7,\"a\nb\",1,2,x\n"
+    for name, text in (("2026/4821 od.csv", good), ("bad.csv", "AcctNo,Business,AccountStatus,Items,AccountNumber\n1,P,O,2,3\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    accounts, verdicts = load_csv_folder(spark, folder)
+    rows = accounts.select("client_id", "source_file", "acct_no", "total_items", "paid_items", "swipes").collect()
+    assert list(map(tuple, rows)) == [("4821", "2026/4821 od.csv", "7", 2, 1, None)] * 2
+    assert accounts.select("line_no").distinct().count() == 2
+    assert sorted(map(tuple, verdicts.collect())) == [("2026/4821 od.csv", [], [], True), ("bad.csv", ["paid_items"], ["acct_no"], False)]

@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from acctstrata.sources.ingest import ingest_extracts
-from acctstrata.streaming.incremental import read_account_table, start_incremental_ingest
+from acctstrata.sources.sinks import read_accounts, write_accounts
+from acctstrata.streaming.incremental import append_new_lines, incremental_extract_ingest, start_incremental_ingest
 
 
 def _split(src, out_dir, parts):
@@ -37,7 +39,7 @@ def test_incremental_ingest_survives_restarts_and_replays(spark, data_dir, scrat
             land(alt_chunks, alt_dir, 1)
             # The same lines landed again in a new file must not reappear.
             pq.write_table(std_chunks[0], os.path.join(std_dir, "part-0-again.parquet"))
-    got = sorted(map(tuple, read_account_table(spark, table).collect()), key=repr)
+    got = sorted(map(tuple, read_accounts(spark, table).collect()), key=repr)
     expected = sorted(map(tuple, ingest_extracts(spark, folder).collect()), key=repr)
     assert got == expected
 
@@ -54,6 +56,28 @@ def test_batch_boundaries_do_not_change_the_table(spark, data_dir, scratch):
     q.awaitTermination()
     assert q.exception() is None
     assert len(q.recentProgress) >= 4
-    got = sorted(map(tuple, read_account_table(spark, table).collect()), key=repr)
+    got = sorted(map(tuple, read_accounts(spark, table).collect()), key=repr)
     expected = sorted(map(tuple, ingest_extracts(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_calls_with_one_work_folder_carry_on(spark, data_dir, scratch):
+    folder, landing, work = f"{data_dir}/sf0.001", os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    std = _split(f"{folder}/od_extract.parquet", os.path.join(landing, "od_extract.parquet"), 2)
+    alt = _split(f"{folder}/od_extract_alt.parquet", os.path.join(landing, "od_extract_alt.parquet"), 1)
+    pq.write_table(std[0], os.path.join(landing, "od_extract.parquet", "a.parquet"))
+    pq.write_table(alt[0], os.path.join(landing, "od_extract_alt.parquet", "a.parquet"))
+    first = incremental_extract_ingest(spark, landing, work).count()
+    # The second delivery repeats the first one's lines beside its new ones.
+    pq.write_table(pa.concat_tables(std), os.path.join(landing, "od_extract.parquet", "b.parquet"))
+    got = sorted(map(tuple, incremental_extract_ingest(spark, landing, work).collect()), key=repr)
+    assert first < len(got)
+    assert got == sorted(map(tuple, ingest_extracts(spark, folder).collect()), key=repr)
+
+
+def test_a_batch_written_in_part_is_completed(spark, data_dir, scratch):
+    lines, table = ingest_extracts(spark, f"{data_dir}/sf0.001"), os.path.join(scratch, "table")
+    write_accounts(lines.where("line_no % 3 = 0"), table)
+    append_new_lines(lines.unionByName(lines), table)
+    append_new_lines(lines, table)
+    assert sorted(map(tuple, read_accounts(spark, table).collect()), key=repr) == sorted(map(tuple, lines.collect()), key=repr)
