@@ -25,7 +25,8 @@ MAX_LEVEL_BYTES = 8 << 20
 
 
 def _position(key: Column, level: int, hash_no: int, words: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(level), F.lit(hash_no)), F.lit(words * 64))
+    """The key comes last, hashed with a seed of its own each time: keys that collide once part at the next level."""
+    return F.pmod(F.xxhash64(F.lit(level), F.lit(hash_no), key), F.lit(words * 64))
 
 
 def _level(keys: DataFrame, level: int, words: int) -> DataFrame:
