@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which driver and executors share.
-
-    It is ``spark.checkpoint.dir``; where that is unset, a folder beside the warehouse.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return context.getCheckpointDir()
+from acctstrata.sources.shared import shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

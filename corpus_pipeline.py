@@ -7,8 +7,6 @@ columns of ``documents``. A stage that fails can be run again from its predecess
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,8 @@ from acctstrata.llm.mixing import mixed_documents, plan_mix
 from acctstrata.llm.packing import pack_documents
 from acctstrata.llm.personal_data import find_personal_data, mask_personal_data
 from acctstrata.llm.simhash import near_duplicates
-from acctstrata.llm.storage import materialize, shared_folder
+from acctstrata.llm.storage import materialize
+from acctstrata.sources.shared import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Apply every stage to ``documents``; the stages' files stay in the shared folder."""
-    folder = f"{shared_folder(spark)}/corpus-pipeline-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, corpus_dir).write.parquet(f"{folder}/{number}")
