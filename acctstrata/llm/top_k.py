@@ -1,8 +1,8 @@
 """Exact top-k inner products by reading sorted lists, without random access.
 
 Candidates are dealt into shards. A shard keeps one list for each vector component,
-sorted by value. For a query, the lists are read side by side from the end that adds
-most to the score. What has been read gives every candidate a lower bound, and the
+sorted by value. The lists are read side by side, for a block of queries at once, and
+each query uses the end of a list that adds most to its score. What has been read gives every candidate a lower bound, and the
 value each list has reached gives an upper bound. Reading stops as soon as no other
 candidate's upper bound reaches the k-th lower bound; the final scores of those left
 are then resolved. The best of every shard meet in one short list for each query.
@@ -39,38 +39,65 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        rows = np.argsort(vectors, axis=0, kind="stable").T
-        values = np.take_along_axis(vectors.T, rows, 1).astype(float)
-        self.rows = np.stack((rows, rows[:, ::-1]))
-        self.values = np.stack((values, values[:, ::-1]))
+        self.rows = np.argsort(vectors, axis=0, kind="stable").T
+        self.values = np.take_along_axis(vectors.T, self.rows, 1).astype(np.float32)
+        self.largest = np.abs(self.values[:, [0, -1]]).max(axis=1)
 
-    def best(self, query: np.ndarray, own: int, k: int, known: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the query's ``k`` best rows (ties to smaller ids), its own left out.
+    def _read(self, depth: int, from_top: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Two bounds of every row's components after reading ``depth`` entries of each list.
 
-        Rows below ``known``, the k-th score that other shards have reached, may be missing.
+        An unread component lies between the last value read and the list's other end; for
+        one that has been read, both bounds are its value.
+        """
+        part = slice(-depth, None) if from_top else slice(0, depth)
+        last, end = (-depth, 0) if from_top else (depth - 1, -1)
+        bounds = []
+        for unread in (self.values[:, last], self.values[:, end]):
+            bound = np.repeat(unread[:, None], len(self.ids), axis=1)
+            np.put_along_axis(bound, self.rows[:, part], self.values[:, part], 1)
+            bounds.append(bound)
+        return bounds[0], bounds[1]
+
+    def candidates(self, queries: np.ndarray, own: np.ndarray, k: int, known: np.ndarray) -> np.ndarray:
+        """For each query, a mask of the rows that can be among its ``k`` best.
+
+        A query's own id cannot. Neither can rows below ``known``, the k-th score that
+        other shards have reached.
         """
         count, components = self.vectors.shape
-        end, lists, weights = (query > 0).astype(int), np.arange(components), query.astype(float)
-        least = (self.values[end, lists, -1] * weights).astype(np.float32)
-        slack = 1 + 1e-4 * np.abs(self.values[:, :, 0] * weights).max(axis=0).sum()
-        partial, unread = np.zeros(count), np.ones((count, components), np.float32)
-        others = self.ids != own
-        alive, at, until = others, 0, count // (4 if known == -np.inf else 2)
-        while others.sum() > k and until < count:
-            rows = self.rows[end, lists, at:until]
-            partial += np.bincount(rows.ravel(), (self.values[end, lists, at:until] * weights[:, None]).ravel(), count)
-            unread[rows, lists[:, None]] = 0
-            reached = (self.values[end, lists, until] * weights).astype(np.float32)
-            lower, upper = partial + unread @ least, partial + unread @ reached
-            floor = max(known, np.partition(lower[others], -k)[-k])
-            alive = others & (upper + slack >= floor - slack)
-            if alive.sum() <= max(8 * k, count // RESOLVED):
-                break
-            at, until = until, until + max(1, count // 8)
-        left = np.flatnonzero(alive)
-        scores = self.vectors[left] @ query
-        top = np.lexsort((self.ids[left], -scores))[:k]
-        return self.ids[left][top], scores[top]
+        weights = queries.astype(np.float32)
+        upward, downward = np.maximum(weights, 0), np.minimum(weights, 0)
+        # More than single precision can lose in a sum of so many products.
+        slack = 1 + components * 2.0**-22 * (np.abs(weights) @ self.largest)
+        alive = self.ids != own[:, None]
+        others, reading = alive.copy(), np.arange(len(queries))
+        depth = count // (2 if np.isfinite(known).any() else 4)
+        while k < count and 0 < depth < count and len(reading):
+            (low, high), (top, bottom) = self._read(depth, False), self._read(depth, True)
+            lower = upward[reading] @ bottom + downward[reading] @ high
+            upper = upward[reading] @ top + downward[reading] @ low
+            lower[~others[reading]] = -np.inf
+            floor = np.maximum(known[reading], np.partition(lower, -k, axis=1)[:, -k])
+            alive[reading] = others[reading] & (upper >= (floor - 2 * slack[reading])[:, None])
+            reading = reading[alive[reading].sum(axis=1) > max(8 * k, count // RESOLVED)]
+            depth += max(1, count // 8)
+        return alive
+
+    def best(self, queries: np.ndarray, own: np.ndarray, k: int, known: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For each query, ids and exact scores of its ``k`` best candidates, ties to smaller ids."""
+        small = float(np.abs(queries).max(initial=0)) * float(self.largest.sum()) < 2**53
+        exact = self.vectors.astype(float) if small else self.vectors
+        ids, scores = [], []
+        for query, alive in zip(queries.astype(exact.dtype), self.candidates(queries, own, k, known)):
+            left = np.flatnonzero(alive)
+            found = exact[left] @ query
+            if len(left) > k:
+                near = found >= np.partition(found, -k)[-k]
+                left, found = left[near], found[near]
+            top = np.lexsort((self.ids[left], -found))[:k]
+            ids.append(self.ids[left][top])
+            scores.append(found[top].astype(np.int64))
+        return ids, scores
 
 
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int = 256,
@@ -109,12 +136,11 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int =
             wanted = np.asarray(pair.block_vectors, np.int64).reshape(-1, length["n"])
             if block != pair.block:
                 block, reached = pair.block, np.full((len(wanted), k), -np.inf)
-            found = []
-            for at, (own, query) in enumerate(zip(pair.block_ids, wanted)):
-                ids, scores = lists.best(query, own, k, reached[at, 0])
-                reached[at] = np.sort(np.concatenate((reached[at], scores)))[-k:]
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-            yield pd.concat(found)
+            own = np.asarray(pair.block_ids)
+            ids, scores = lists.best(wanted, own, k, reached[:, 0])
+            for at, found in enumerate(scores):
+                reached[at] = np.sort(np.concatenate((reached[at], found)))[-k:]
+            yield pd.DataFrame({"query_id": own.repeat([len(x) for x in ids]), "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     found = pairs.mapInPandas(run, "query_id long, vec_id long, score long")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
