@@ -2,10 +2,11 @@
 
 Candidates are dealt into shards. A shard keeps one list for each vector component,
 sorted by value. The lists are read side by side, for a block of queries at once, and
-each query uses the end of a list that adds most to its score. What has been read gives every candidate a lower bound, and the
-value each list has reached gives an upper bound. Reading stops as soon as no other
-candidate's upper bound reaches the k-th lower bound; the final scores of those left
-are then resolved. The best of every shard meet in one short list for each query.
+each query uses the end of a list that adds most to its score. What has been read gives
+every candidate a lower bound, and the value each list has reached gives an upper bound.
+Reading stops once few other candidates' upper bounds reach the k-th lower bound; the
+final scores of those left are then resolved. The best of every shard meet in one short
+list for each query.
 """
 
 from __future__ import annotations
