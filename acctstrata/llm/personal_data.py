@@ -3,15 +3,17 @@
 Emails, IP addresses, card and phone numbers are found by pattern. They then serve
 as seeds: the two words in front of a seed form a lexical pattern, and patterns and
 instances score each other over a graph of distinct (pattern, instance) pairs. A
-pattern is trusted for a kind when most of the different identifiers behind it are
-of that kind; an identifier-like string that no fixed pattern knows is accepted
-when it stands behind trusted patterns. Copies of a text add no weight, since only
-distinct pairs count.
+pattern is trusted for a kind when most of the different strings behind it whose
+nature is known are of that kind; an identifier-like string that no fixed pattern
+knows is accepted when it stands behind trusted patterns. Until then it counts neither
+for nor against a pattern. Dates and plain quantities are seeds of a kind of their own,
+which speaks against a pattern and is never reported. Copies of a text add no weight,
+since only distinct pairs count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctstrata.llm.spans import (
@@ -43,6 +45,13 @@ CANDIDATES = [
     Kind("address", r"(?<![\w.@-])[\w.-]++ ?(?:\(at\)|\[at\]|@) ?[\w-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[\w-]++)*+"),
 ]
 
+#: Candidates that are no identifiers: dates, decimals below one, and round thousands.
+PLAIN = (
+    r"^(?:(?:19|20)[0-9]{2}([-. ])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?: [0-9]{2})?"
+    r"|(?:0?[1-9]|[12][0-9]|3[01])([-. ])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2}"
+    r"|0\.[0-9]+|[1-9][0-9]{0,2}(?:[ .]?000)+)$"
+)
+
 
 def find_personal_data(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -75,19 +84,19 @@ def _learn(seen: DataFrame, rounds: int, min_seeds: int, min_confidence: float)
     """``value`` and ``kind`` of the candidates that trusted patterns accept."""
     pairs = materialize(
         seen.where(F.col("before") != "").groupBy("before", "value")
-        .agg(F.max(F.when(F.col("is_base"), F.col("kind"))).alias("seed"))
+        .agg(F.max(F.when(F.col("is_base"), F.col("kind")).when(F.col("value").rlike(PLAIN), "plain")).alias("seed"))
     )
     seeds = pairs.where("seed is not null").groupBy("value", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("score"))
     open_pairs = pairs.where("seed is null").select("before", "value")
-    sizes = pairs.groupBy("before").agg(F.count("*").alias("instances")).where(F.col("instances") >= min_seeds)
     contexts = open_pairs.groupBy("value").agg(F.count("*").alias("contexts"))
+    known = F.sum("instances").over(Window.partitionBy("before"))
     scored, accepted = seeds, None
     for _ in range(rounds):
         patterns = (
             pairs.join(scored, "value").groupBy("before", "kind")
-            .agg(F.sum("score").alias("hits")).where(F.col("hits") >= min_seeds)
-            .join(sizes, "before").select("before", "kind", (F.col("hits") / F.col("instances")).alias("trust"))
-            .where(F.col("trust") >= min_confidence)
+            .agg(F.sum("score").alias("hits"), F.count("*").alias("instances"))
+            .select("before", "kind", "hits", (F.col("hits") / known).alias("trust"))
+            .where((F.col("hits") >= min_seeds) & (F.col("trust") >= min_confidence)).drop("hits")
         )
         accepted = (
             open_pairs.join(patterns, "before").groupBy("value", "kind").agg(F.sum("trust").alias("trust"))
@@ -95,7 +104,7 @@ def _learn(seen: DataFrame, rounds: int, min_seeds: int, min_confidence: float)
         )
         accepted = materialize(accepted.where(F.col("score") >= min_confidence))
         scored = seeds.unionByName(accepted)
-    return accepted.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    return accepted.where("kind != 'plain'").groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
 
 
 def personal_data_report(found: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_context_reveals_identifiers_that_no_pattern_knows(spark):
     assert masked[98] == "order number is 555-0199-33 today"
 
 
+def test_context_reveals_as_many_unknown_identifiers_as_known_ones(spark):
+    texts = [f"please call me at +1 (555) 010-{1000 + i} soon" for i in range(12)]
+    texts += [f"please call me at 555-01{10 + i}-22 soon" for i in range(12)]
+    texts += [f"last changed on +1 (555) 020-{1000 + i} again" for i in range(6)]
+    texts += [f"last changed on 2024-03-{10 + i} again" for i in range(6)] + ["last changed on 555-0177-22 again"]
+    docs = spark.createDataFrame([(i, t, "s", "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    rows = {r["doc_id"]: r["spans"] for r in personal_data_report(find_personal_data(docs)).collect()}
+    assert all(rows[i] == "phone:18:29" for i in range(12, 24))
+    assert all(rows[i] == "" for i in range(30, 37))
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a.b@c.org", "s", "x", 1)] * 3 + [(1, "other", "s", "x", 1), (None, "q@r.st", None, None, None)], SCHEMA)
     found = find_personal_data(docs)
