@@ -26,7 +26,10 @@ RECORD = (
 )
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<title\b[^>]*>[^<]*(?:</title\s*>)?|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Where a head begins and ends, and the parts in which such tags are mere text.
+HEAD = re.compile(r"<(head|body|!--|script|style|title)(?![\w-])|<(/head)\s*>", re.I)
+CLOSING = {"!--": re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title")}}
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|pre|blockquote|hr|dt|dd)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 BLANKS, LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n\s*")
@@ -35,9 +38,30 @@ LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
+def without_head(page: str) -> str:
+    """The page without its head, which lasts to its end tag or, as that may be left out, to the body's start tag.
+
+    A page with neither tag stays whole.
+    """
+    start, at, unclosed = None, 0, set()
+    while tag := HEAD.search(page, at):
+        name, at = (tag[1] or tag[2]).lower(), tag.end()
+        if name in CLOSING:
+            end = None if name in unclosed else CLOSING[name].search(page, at)
+            at = end.end() if end else at
+            unclosed |= set() if end else {name}
+        elif name == "head":
+            start = tag.start() if start is None else start
+        elif start is not None:
+            return f"{page[:start]} {page[tag.start() if name == 'body' else at:]}"
+        elif name == "body":
+            break
+    return page
+
+
 def plain_text(page: str) -> str:
     """The text a reader sees: no markup, scripts or comments; one line for each block."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
+    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", without_head(page))))
     return LINES.sub("\n", BLANKS.sub(" ", entities.unescape(text))).strip()
 
 

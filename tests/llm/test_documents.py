@@ -132,6 +132,14 @@ def test_archive_files_hold_the_derived_records(spark, scratch):
     assert read == {r["record_id"]: r["content"] for r in rows.values()}
 
 
+def test_text_of_pages_whose_head_has_no_end_tag():
+    head = "<html><head><title>T</title><style>p {}</style><script>'<body>'</script>"
+    for end in ("", "<body>", "</head>", "</head><body>"):
+        assert warc.plain_text(f"{head}{end}<p>Hello world</p>") == "Hello world"
+    assert warc.plain_text("<!-- <head> --><title>T</title><header>Top</header><p>Hello") == "Top\nHello"
+    assert warc.plain_text("<head><title>T<script></head><body>Hello") == "Hello"
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     judged = jobs.document_languages(spark, f"{data_dir}/sf0.01")
     rows = judged.join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang"), "doc_id")
