@@ -106,7 +106,8 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int =
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows for every query.
 
     The score is the inner product of components floored after multiplying by
-    ``scale``. Ties go to the smaller id; a query does not match its own id. Vectors
+    ``scale``. Ties go to the smaller id; a query does not match its own id, and one
+    whose row is repeated is answered once. Vectors
     that are null, empty, or hold null or non-finite components take no part, nor do
     vectors whose length differs from most. An empty table gives no row.
     """
@@ -119,6 +120,7 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int =
     if length is None:
         return everything.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     everything, asked = (d.where(F.size("vector") == length["n"]) for d in (everything, asked))
+    asked = asked.dropDuplicates(["vec_id"])
     shards, blocks = (max(1, math.ceil(d.count() / n)) for d, n in ((everything, SHARD_ROWS), (asked, QUERY_ROWS)))
 
     def packed(df: DataFrame, parts: int, name: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_top_inner_products_are_exact(spark):
     assert top_inner_products(rows.limit(0), rows.limit(0), 5).count() == 0
 
 
+def test_repeated_query_rows_are_answered_once(spark):
+    rows = table(spark, vectors()[:100])
+    asked = rows.where("vec_id = 50")
+    once, twice = (sorted(map(tuple, top_inner_products(rows, q, 5).collect())) for q in (asked, asked.unionByName(asked)))
+    assert once == twice and len({r[2] for r in twice}) == 5
+
+
 def test_neighbour_graph_finds_nearly_all_and_breaks_ties_by_id(spark):
     made = vectors()
     got = nearest_neighbours(table(spark, made), "vec_id % 100 = 0", k=10).collect()
