@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctstrata.llm import personal_data as pii
-from acctstrata.llm import languages, mixing, neighbours, packing, secrets, simhash, top_k, url_filter, warc
+from acctstrata.llm import languages, mixing, neighbours, packing, quality, secrets, simhash, token_alignment, top_k, url_filter, warc
 
 #: Allowed and blocked url prefixes.
 URL_RULES = [
@@ -39,9 +39,9 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, corpus_dir, "pages"), URL_RULES, BLOCKED_TERMS)
 
 
-def vocabulary_file() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -82,3 +82,17 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     judged = languages.identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
     return judged.select("doc_id", held_out.alias("held_out"), F.col("_language").alias("lang_pred"),
                          F.col("_score").alias("score"), F.col("_accepted").alias("accepted"))
+
+
+def token_alignment_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    return token_alignment.align_tokenizers(
+        table(spark, corpus_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, corpus_dir: str, threshold: float = 0.7) -> DataFrame:
+    """The quality of every document; a quarter of the labels is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = table(spark, corpus_dir, "labels").where(~held_out)
+    scored = quality.score_quality(table(spark, corpus_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
