@@ -20,6 +20,9 @@ DEPOSIT_LABELS = ("0", "1", "2", "3–5", "6–10", "10+")
 FREQUENCY_EDGES = (float("-inf"), 0, 3, 6, 12, float("inf"))
 FREQUENCY_LABELS = ("0", "1–3", "4–6", "7–12", "13+")
 
+# Date formats of the standard extracts.
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+
 # Opt-in spellings, compared after trimming and lower-casing.
 OPT_IN_TRUE = ("y", "yes", "opt-in", "opt in")
 OPT_IN_FALSE = ("n", "no", "opt-out", "opt out", "default opt out")
@@ -32,13 +35,20 @@ class ReportConfig:
     The defaults are the single-letter codes of the standard extract layout.  Clients
     that write codes as words can pass their own sets, for example
     ``ReportConfig(open_codes=("O", "Open"))``.
+
+    ``null_policy`` is None where each report treats null numbers in its own way, ``zero``
+    to read them as 0 everywhere, or ``keep`` to skip them everywhere; accounts whose band
+    or limit would come from a null number then stay out of the report. Without an
+    ``opt_in_flag``, every known spelling of an opt-in counts as one.
     """
 
     open_codes: tuple[str, ...] = ("O",)
     personal_codes: tuple[str, ...] = ("P",)
     business_codes: tuple[str, ...] = ("B",)
     eligible_od_codes: tuple[str, ...] = ("ODP Account",)
-    opt_in_flag: str = "Y"
+    opt_in_flag: str | None = "Y"
+    null_policy: str | None = None
+    date_formats: tuple[str, ...] = DATE_FORMATS
     account_type_labels: dict = field(
         default_factory=lambda: {"P": "Personal", "B": "Business"}
     )

@@ -6,17 +6,18 @@ whole-stage codegen and never in a Python worker.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from acctstrata.config import MISSING_TOKENS, OPT_IN_FALSE, OPT_IN_TRUE
+from acctstrata.config import DATE_FORMATS, MISSING_TOKENS, OPT_IN_FALSE, OPT_IN_TRUE
 
 # An optionally signed decimal with an optional exponent; no separators or symbols.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# yyyy-MM-dd or M/d/yyyy (one- or two-digit month and day), with an optional time.
+# An optional time behind a date, and the digits that each part of a date format stands for.
 TIME_SUFFIX = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + TIME_SUFFIX + r"\z"
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + TIME_SUFFIX + r"\z"
+DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
 # A file name whose first four characters are ASCII digits names its client.
 CLIENT_ID_PATTERN = r"^([0-9]{4})"
 UNKNOWN_CLIENT = "0000"
@@ -106,18 +107,21 @@ def parse_first_count(c, sep: str = "\t") -> Column:
     return whole_count(first_decimal_text(c, sep), decimal_value(first_decimal_text(c, sep)))
 
 
-def parse_date(c) -> Column:
-    """``yyyy-MM-dd`` or ``M/d/yyyy`` with an optional `` hh:mm:ss``; else null.
+def date_pattern(fmt: str) -> str:
+    """The regular expression of texts in a date format, such as ``yyyy-MM-dd`` or ``M/d/yyyy``."""
+    return "^" + re.sub("y+|M+|d+", lambda part: DATE_PARTS[part[0]], re.escape(fmt).replace("\\-", "-")) + TIME_SUFFIX + r"\z"
+
+
+def parse_date(c, formats=DATE_FORMATS) -> Column:
+    """A date in the first of ``formats`` that fits, with an optional `` hh:mm:ss``; else null.
 
-    The text must match one of the two shapes exactly (it is not trimmed); the date
-    part is then parsed strictly, so nonexistent dates such as ``2/30/2016``,
-    ``00/00/0000`` or year 0 are null.
+    The text must match a format exactly (it is not trimmed); the date part is then
+    parsed strictly, so nonexistent dates such as ``2/30/2016``, ``00/00/0000`` or year 0
+    are null.
     """
     t = missing_to_null(c)
     day = F.substring_index(t, " ", 1)
-    iso = t.rlike(ISO_DATE_PATTERN) & ~day.startswith("0000")
-    us = t.rlike(US_DATE_PATTERN) & ~day.endswith("/0000")
-    return F.when(iso, F.try_to_date(day, "yyyy-MM-dd")).when(us, F.try_to_date(day, "M/d/yyyy"))
+    return F.coalesce(*[F.when(t.rlike(date_pattern(f)), F.try_to_date(day, f)) for f in formats])
 
 
 def normalize_opt_in(c) -> Column:

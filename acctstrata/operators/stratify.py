@@ -15,6 +15,9 @@ Semantics shared by all reports:
 * Sums of no values are 0; means and medians of no values are null.
 * Shares divide a stratum's value by its group's total-row value; ratios divide two
   measures of the same row, so the total row's ratios come from its own sums.
+
+Rows may stand for one account each or, as ``acctstrata.operators.counted`` makes them,
+for many; the result is the same.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from acctstrata.config import TOTAL_LABEL
 from acctstrata.functions.expr import round_even, safe_ratio
+from acctstrata.operators.counted import ROWS, is_counted, number_of, sum_of_values
 from acctstrata.operators.quantiles import median_of_counts
 
 HAS_KEY = "_has_key"
@@ -37,9 +41,10 @@ IS_TOTAL = "is_total"
 class Measure:
     """One aggregate of a stratified summary.
 
-    kind is one of ``count`` (non-null values), ``sum``, ``count_if`` (rows meeting
-    ``predicate``), ``mean``, ``median`` (exact, interpolated) or ``approx_median``.
-    Counts and sums are masked to rows with a stratum; means and medians are not.
+    kind is one of ``count`` (non-null values, of rows meeting ``predicate`` if there is
+    one), ``sum``, ``count_if`` (rows meeting ``predicate``), ``mean``, ``median`` (exact,
+    interpolated) or ``approx_median``. Counts and sums are masked to rows with a stratum;
+    means and medians are not.
     """
 
     name: str
@@ -49,23 +54,35 @@ class Measure:
     predicate: Column | None = None
     accuracy: int = 10000
 
-    def input_columns(self) -> list[str]:
-        return [self.column] if self.column else []
-
-    def aggregate(self) -> Column:
-        has_key = F.col(HAS_KEY)
+    def input_columns(self, counted: bool = False) -> list[str]:
+        """The columns it reads, from accounts or from counted strata."""
+        if not counted:
+            return [self.column] if self.column else []
+        if self.kind in ("median_in_memory", "approx_median"):
+            return [self.column, ROWS]
+        parts = {"count": [number_of], "sum": [sum_of_values], "mean": [number_of, sum_of_values]}
+        return [part(self.column) for part in parts.get(self.kind, [])] or [ROWS]
+
+    def aggregate(self, counted: bool = False) -> Column:
+        chosen = F.col(HAS_KEY)
+        if self.predicate is not None:
+            chosen = chosen & F.coalesce(F.col(f"_pred_{self.name}"), F.lit(False))
         c = F.col(self.column) if self.column else None
-        if self.kind == "count":
-            out = F.count(F.when(has_key, c))
-        elif self.kind == "sum":
-            out = F.coalesce(F.sum(F.when(has_key, c)), F.lit(0))
+        if self.kind in ("count", "count_if") and counted:
+            number = F.col(number_of(self.column) if self.kind == "count" else ROWS)
+            out = F.coalesce(F.sum(F.when(chosen, number)), F.lit(0))
+        elif self.kind == "count":
+            out = F.count(F.when(chosen, c))
         elif self.kind == "count_if":
-            out = F.count_if(has_key & F.coalesce(F.col(f"_pred_{self.name}"), F.lit(False)))
+            out = F.count_if(chosen)
+        elif self.kind == "sum":
+            out = F.coalesce(F.sum(F.when(chosen, F.col(sum_of_values(self.column)) if counted else c)), F.lit(0))
         elif self.kind == "mean":
-            out = round_even(F.avg(c), self.digits)
+            mean = safe_ratio(F.sum(sum_of_values(self.column)), F.sum(number_of(self.column))) if counted else F.avg(c)
+            out = round_even(mean, self.digits)
         elif self.kind == "median_in_memory":
-            out = round_even(F.median(c), self.digits)
-        elif self.kind == "approx_median":
+            out = round_even(F.percentile(c, F.lit(0.5), F.col(ROWS)) if counted else F.median(c), self.digits)
+        elif self.kind == "approx_median" and not counted:
             out = F.percentile_approx(c, 0.5, self.accuracy).cast("double")
         else:
             raise ValueError(f"unknown measure kind {self.kind!r}")
@@ -80,8 +97,9 @@ def sum_of(name: str, column: str) -> Measure:
     return Measure(name, "sum", column)
 
 
-def count_where(name: str, predicate: Column) -> Measure:
-    return Measure(name, "count_if", predicate=predicate)
+def count_where(name: str, predicate: Column, column: str | None = None) -> Measure:
+    """Rows that meet ``predicate``, or only those with a value in ``column``."""
+    return Measure(name, "count" if column else "count_if", column, predicate=predicate)
 
 
 def mean_of(name: str, column: str, digits: int | None = None) -> Measure:
@@ -155,16 +173,18 @@ def _share(s: Share) -> Column:
     return F.when(F.col(IS_TOTAL), total_row).otherwise(value).alias(s.name)
 
 
-def _with_medians(grouped, base, by, key_names, medians, total) -> DataFrame:
-    """Join exact medians onto the summary rows.
+def _with_medians(grouped, rows, by, keys, medians, total) -> DataFrame:
+    """Join exact medians of ``rows``' values onto the summary rows.
 
     Values are counted per stratum once; the total row's counts are sums of these.
     """
+    key_names = [k for k, _ in keys]
     group = [*by, *key_names, "_tot"]
     out = grouped
+    number = F.col(ROWS) if is_counted(rows) else F.lit(1)
     for m in medians:
-        values = base.select(*by, *key_names, F.col(m.column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        counts = values.groupBy(*by, *key_names, "_v").agg(F.count("*").alias("_k"))
+        values = rows.select(*by, *[expr.alias(k) for k, expr in keys], F.col(m.column).cast("double").alias("_v"), number.alias("_k"))
+        counts = values.where(F.col("_v").isNotNull()).groupBy(*by, *key_names, "_v").agg(F.sum("_k").alias("_k"))
         sets = [[*by, *key_names, "_v"]] + ([[*by, "_v"]] if total else [])
         counts = counts.groupingSets(sets, *by, *key_names, "_v").agg(
             F.sum("_k").alias("_c"), (F.grouping(key_names[0]) == 1).alias("_tot"))
@@ -187,6 +207,7 @@ def stratify(
     columns=None,
     total_labels=None,
     total: bool = True,
+    values: DataFrame | None = None,
 ) -> DataFrame:
     """Summary of ``df`` per ``by`` group and stratum, plus one total row per group.
 
@@ -195,7 +216,7 @@ def stratify(
     from them in order.  On the total row each string key holds its entry of
     ``total_labels`` (by default the first key holds 'Grand Total' and the others
     null).  The output has ``by``, the keys, ``is_total`` and the measures, or
-    exactly ``columns`` when given.
+    exactly ``columns`` when given. Medians come from ``values``, by default ``df``.
     """
     by = list(by)
     keys = list(keys)
@@ -203,8 +224,10 @@ def stratify(
     if total_labels is None:
         total_labels = {key_names[0]: TOTAL_LABEL}
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key_names])
-    inputs = sorted({c for m in measures for c in m.input_columns()})
-    preds = [m.predicate.alias(f"_pred_{m.name}") for m in measures if m.kind == "count_if"]
+    counted = is_counted(df)
+    medians = [m for m in measures if m.kind == "median"]
+    inputs = sorted({c for m in measures if m.kind != "median" for c in m.input_columns(counted)})
+    preds = [m.predicate.alias(f"_pred_{m.name}") for m in measures if m.predicate is not None]
     base = df.select(
         *[F.col(b) for b in by],
         *[expr.alias(k) for k, expr in keys],
@@ -212,13 +235,12 @@ def stratify(
         *preds,
     ).withColumn(HAS_KEY, has_key)
     sets = [by + key_names] + ([by] if total else [])
-    medians = [m for m in measures if m.kind == "median"]
     grouped = base.groupingSets(sets, *by, *key_names).agg(
-        *[m.aggregate() for m in measures if m.kind != "median"],
+        *[m.aggregate(counted) for m in measures if m.kind != "median"],
         (F.grouping(key_names[0]) == 1).alias(IS_TOTAL),
     )
     if medians:
-        grouped = _with_medians(grouped, base, by, key_names, medians, total)
+        grouped = _with_medians(grouped, df if values is None else values, by, keys, medians, total)
     # A null-key group is not a stratum; it only fed the total row's means.
     grouped = grouped.where(F.col(IS_TOTAL) | has_key)
     window = Window.partitionBy(*by) if by else Window.partitionBy()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctstrata.config import DEFAULT_CONFIG, ReportConfig
+from acctstrata.operators.counted import ROWS, number_of, sum_of_values
 from acctstrata.schema import NUMERIC_COLUMNS
 
 COHORTS = ("all", "open", "personal", "business", "labelled")
@@ -44,8 +45,12 @@ def cohort_label(config: ReportConfig = DEFAULT_CONFIG) -> Column:
 
 
 def fill_zero(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
-    """Read null numbers as 0 (the zero-fill policy of most reports)."""
+    """Read null numbers as 0 (the zero-fill policy of most reports).
+
+    Counted strata then count a value for every account.
+    """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in present}
-    )
+    filled = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in present}
+    counted = [c for c in columns if number_of(c) in df.columns]
+    filled |= {number_of(c): F.col(ROWS) for c in counted}
+    return df.withColumns(filled | {sum_of_values(c): F.coalesce(sum_of_values(c), F.lit(0)) for c in counted})

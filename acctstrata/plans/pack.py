@@ -4,8 +4,8 @@ Spark does not share work between actions, so running twenty reports straight fr
 the landed tables would parse and de-duplicate the landed lines twenty times.  The
 pack writes the canonical account table once (Parquet, partitioned by client), which
 also cuts the lineage so a lost executor only recomputes from that table, and then
-reads it back for every report, KPI and finding. The summary by client, cohort and NSF
-band, from which nine outputs derive, is stored once as well.
+reads it back. One pass over it counts the strata that the reports need; these are stored
+as well, and the reports and most findings are derived from them alone.
 
 Every run writes a new folder below the output folder, named by its time, and lists its
 outputs in ``contents`` at the very end. ``latest_run`` finds the newest complete run, so
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from acctstrata.config import DEFAULT_CONFIG, ReportConfig
 from acctstrata.operators import deliveries as D
 from acctstrata.operators import profile as P
+from acctstrata.operators.counted import FAMILIES, count_amounts, count_strata, strata_of
 from acctstrata.operators.features import account_features, with_features
 from acctstrata.plans import insights as I
 from acctstrata.plans import kpis as K
@@ -50,52 +51,61 @@ REPORTS = (
 BUNDLE = ("run_manifest", "delivery_validation", *REPORTS)
 
 
-def nsf_by_cohort(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The NSF behavior summary of each client's open personal and business accounts."""
-    rows = accounts.withColumn("cohort", cohort_label(config)).where(F.col("cohort").isNotNull())
-    return R.nsf_summary(rows, None, config, BY_COHORT, "behavior")
+def store_counts(accounts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the counted strata and deposit amounts of ``accounts`` below ``folder`` and read them back."""
+    spark = accounts.sparkSession
+    write_report(count_strata(accounts), f"{folder}/strata")
+    write_report(count_amounts(accounts), f"{folder}/amounts")
+    return spark.read.parquet(f"{folder}/strata"), spark.read.parquet(f"{folder}/amounts")
 
 
-def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG, nsf: DataFrame | None = None) -> dict:
+def counted_reports(strata: DataFrame, amounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict:
+    """The twenty reports of a bundle, by name, from strata and amounts that were counted before (lazy)."""
+    deposits, items, codes, limits, years = (strata_of(strata, family) for family in FAMILIES)
+    return {
+        "account_status_summary": R.account_status_summary(codes, config),
+        "account_type_summary": R.account_type_summary(codes, config),
+        "account_type_deposit_profile": R.account_type_deposit_profile(deposits, config, amounts=amounts),
+        "reg_e_distribution": R.reg_e_distribution(codes, config),
+        "reg_e_behavior": R.reg_e_behavior(codes, config),
+        "reg_e_by_year": R.reg_e_by_year(years, config),
+        "deposit_distribution_personal": R.deposit_distribution_personal(deposits, config),
+        "deposit_distribution_business": R.deposit_distribution_business(deposits, config),
+        "nsf_volume_personal": R.nsf_volume_personal(items, config),
+        "nsf_volume_business": R.nsf_volume_business(items, config),
+        "nsf_pay_personal": R.nsf_pay_personal(items, config),
+        "nsf_pay_business": R.nsf_pay_business(items, config),
+        "nsf_behavior_personal": R.nsf_behavior_personal(items, config),
+        "nsf_behavior_business": R.nsf_behavior_business(items, config),
+        "od_status_personal": R.od_status_personal(codes, config),
+        "od_status_business": R.od_status_business(codes, config),
+        "reg_e_eligibility_personal": R.reg_e_eligibility_personal(codes, config),
+        "reg_e_eligibility_business": R.reg_e_eligibility_business(codes, config),
+        "od_limit_personal": R.od_limit_personal(limits, config),
+        "od_limit_business": R.od_limit_business(limits, config),
+    }
+
+
+def reports_of(accounts: DataFrame, strata: DataFrame, amounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict:
     """Every report, KPI table and finding of one account table, by name (lazy).
 
-    ``nsf`` is the stored result of ``nsf_by_cohort``, if there is one.
+    ``strata`` and ``amounts`` are the counts that ``store_counts`` made of ``accounts``;
+    whatever can be derived from them reads no account again.
     """
-    nsf = nsf_by_cohort(accounts, config) if nsf is None else nsf
-
-    def nsf_report(cohort, columns):
-        return nsf.where(F.col("cohort") == cohort).select("client_id", *columns)
+    def by_cohort(family):
+        rows = strata_of(strata, family).withColumn("cohort", cohort_label(config))
+        return rows.where(F.col("cohort").isNotNull())
 
     features = with_features(accounts, config)
-    by_cohort = accounts.withColumn("cohort", cohort_label(config)).where(F.col("cohort").isNotNull())
-    status = R.account_status_summary(accounts, config)
-    pay = nsf.select(*BY_COHORT, *R.NSF_PAY_COLUMNS)
-    behavior = nsf_report("personal", R.NSF_BEHAVIOR_COLUMNS)
-    deposits = R._deposit_distribution(by_cohort, "all", config, BY_COHORT)
-    return {
-        "account_status_summary": status,
-        "account_type_summary": R.account_type_summary(accounts, config),
-        "account_type_deposit_profile": R.account_type_deposit_profile(accounts, config),
-        "deposit_distribution_personal": R.deposit_distribution_personal(accounts, config),
-        "deposit_distribution_business": R.deposit_distribution_business(accounts, config),
+    reports = counted_reports(strata, amounts, config)
+    status = reports["account_status_summary"]
+    pay = R.nsf_summary(by_cohort("items"), None, config, BY_COHORT, "pay")
+    deposits = R._deposit_distribution(by_cohort("deposits"), "all", config, BY_COHORT)
+    codes = strata_of(strata, "codes")
+    return reports | {
         "approx_deposit_medians": R.approx_deposit_medians(accounts, config),
-        "nsf_volume_personal": nsf_report("personal", R.NSF_VOLUME_COLUMNS),
-        "nsf_volume_business": nsf_report("business", R.NSF_VOLUME_COLUMNS),
-        "nsf_pay_personal": nsf_report("personal", R.NSF_PAY_COLUMNS),
-        "nsf_pay_business": nsf_report("business", R.NSF_PAY_COLUMNS),
-        "nsf_behavior_personal": behavior,
-        "nsf_behavior_business": nsf_report("business", R.NSF_BEHAVIOR_COLUMNS),
         "nsf_pay_by_cohort": pay,
-        "benchmark_nsf_pay_personal": R.benchmark_nsf_pay_personal(accounts, config),
-        "od_status_personal": R.od_status_personal(accounts, config),
-        "od_status_business": R.od_status_business(accounts, config),
-        "reg_e_distribution": R.reg_e_distribution(accounts, config),
-        "reg_e_eligibility_personal": R.reg_e_eligibility_personal(accounts, config),
-        "reg_e_eligibility_business": R.reg_e_eligibility_business(accounts, config),
-        "od_limit_personal": R.od_limit_personal(accounts, config),
-        "od_limit_business": R.od_limit_business(accounts, config),
-        "reg_e_behavior": R.reg_e_behavior(accounts, config),
-        "reg_e_by_year": R.reg_e_by_year(accounts, config),
+        "benchmark_nsf_pay_personal": R.benchmark_nsf_pay_personal(strata_of(strata, "items"), config),
         "reg_e_year_flag_counts": R.reg_e_year_flag_counts(accounts, config),
         "opt_in_distribution": R.opt_in_distribution(features, config),
         "report_display_text": report_display_text(status),
@@ -109,13 +119,13 @@ def reports_of(accounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG, nsf:
         "frequent_user_rate": K.frequent_user_rate(features),
         "item_disposition": I.item_disposition(status),
         "top_statuses": I.top_statuses(status),
-        "share_gap": I.share_gap(R.account_type_shares(accounts, config)),
+        "share_gap": I.share_gap(R.account_type_shares(codes, config)),
         "deposit_highlights": I.deposit_highlights(deposits),
-        "nsf_tail": I.nsf_tail(nsf),
-        "nsf_concentration": I.nsf_concentration(nsf),
-        "zero_nsf_gap": I.zero_nsf_gap(nsf),
+        "nsf_tail": I.nsf_tail(pay),
+        "nsf_concentration": I.nsf_concentration(pay),
+        "zero_nsf_gap": I.zero_nsf_gap(pay),
         "pay_ratio_gap": I.pay_ratio_gap(pay),
-        "behavior_contrast": I.behavior_contrast(behavior),
+        "behavior_contrast": I.behavior_contrast(reports["nsf_behavior_personal"]),
         "extract_profile": P.extract_profile(accounts),
         "code_domains": P.code_domains(accounts),
         "status_value_counts": P.status_value_counts(accounts),
@@ -185,8 +195,7 @@ def write_pack(accounts: DataFrame, validation: DataFrame, out_dir: str, config:
     paths = {"accounts": f"{run}/accounts"}
     write_accounts(accounts, paths["accounts"])
     stored = read_accounts(spark, paths["accounts"])
-    write_report(nsf_by_cohort(stored, config), f"{run}/nsf_by_cohort")
-    outputs = reports_of(stored, config, spark.read.parquet(f"{run}/nsf_by_cohort"))
+    outputs = reports_of(stored, *store_counts(stored, run), config)
     outputs["run_manifest"] = D.run_manifest(stored.select(*KEY_COLUMNS), as_of)
     outputs["delivery_validation"] = validation
     todo = [n for n in outputs if names is None or n in names]
@@ -217,9 +226,7 @@ def write_report_book(accounts: DataFrame, out_dir: str, config: ReportConfig =
     """Write each report's text table as CSV, rows in reading order, to a new run's folder."""
     spark, run = accounts.sparkSession, new_run(out_dir)
     write_accounts(accounts, f"{run}/accounts")
-    stored = read_accounts(spark, f"{run}/accounts")
-    write_report(nsf_by_cohort(stored, config), f"{run}/nsf_by_cohort")
-    reports = reports_of(stored, config, spark.read.parquet(f"{run}/nsf_by_cohort"))
+    reports = counted_reports(*store_counts(read_accounts(spark, f"{run}/accounts"), run), config)
     for name in REPORTS:
         write_report(text_table(reports[name]).orderBy("client_id", "row_no"), f"{run}/{name}", "csv")
     return run

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from acctstrata.config import DEFAULT_CONFIG, TOTAL_LABEL, ReportConfig
 from acctstrata.functions.bins import deposit_bin, nsf_bin, year_bin
-from acctstrata.functions.parse import relabel
+from acctstrata.functions.parse import normalize_opt_in, relabel
 from acctstrata.operators.stratify import (
     IS_TOTAL,
     Ratio,
@@ -36,9 +36,15 @@ ITEMS = sum_of("items", "total_items")
 PAID = sum_of("paid_items", "paid_items")
 
 
-def _prep(accounts: DataFrame, kind: str, config: ReportConfig, zero_fill: bool) -> DataFrame:
+def _prep(accounts: DataFrame, kind: str, config: ReportConfig, zero_fill: bool, band: str | None = None) -> DataFrame:
+    """A cohort's rows with null numbers read as 0, or kept, as the report or ``config`` says.
+
+    ``band`` is the number that decides a row's stratum, if there is one.
+    """
     rows = cohort(accounts, kind, config)
-    return fill_zero(rows) if zero_fill else rows
+    if config.null_policy == "keep":
+        return rows.where(F.col(band).isNotNull()) if band else rows
+    return fill_zero(rows) if zero_fill or config.null_policy == "zero" else rows
 
 
 def _cols(by, *rest):
@@ -87,8 +93,11 @@ def account_type_summary(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataF
                              "pct_accounts", "items", "pct_items", "paid_items", "pay_ratio"))
 
 
-def account_type_deposit_profile(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
-    """Open accounts by business flag (null as 'Unknown') with deposit means and medians."""
+def account_type_deposit_profile(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT, amounts=None) -> DataFrame:
+    """Open accounts by business flag (null as 'Unknown') with deposit means and medians.
+
+    Counted strata need ``amounts`` beside them, the counted deposit amounts.
+    """
     rows = _prep(accounts, "open", config, False)
     share = dict(digits=None, floor_total=True, total_value_if_zero=0.0)
     return stratify(
@@ -110,6 +119,7 @@ def account_type_deposit_profile(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT)
         columns=_cols(by, "business_flag", IS_TOTAL, "accounts", "pct_accounts", "items",
                       "pct_items", "paid_items", "pay_ratio", "avg_deposit_count",
                       "median_deposit_count", "avg_deposit_amount", "median_deposit_amount"),
+        values=None if amounts is None else _prep(amounts, "open", config, False),
     )
 
 
@@ -125,7 +135,7 @@ def account_type_shares(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFr
 
 
 def _deposit_distribution(accounts, kind, config, by) -> DataFrame:
-    rows = _prep(accounts, kind, config, True)
+    rows = _prep(accounts, kind, config, True, "deposit_count")
     return stratify(
         rows,
         by,
@@ -159,7 +169,7 @@ def approx_deposit_medians(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT, kind="
     ``percentile_approx`` keeps a bounded sketch per group instead of every distinct
     value, so it suits very large portfolios; its rank error is at most n / accuracy.
     """
-    rows = _prep(accounts, kind, config, True)
+    rows = _prep(accounts, kind, config, True, "deposit_count")
     return stratify(
         rows,
         by,
@@ -188,7 +198,7 @@ def nsf_summary(accounts, kind="personal", config=DEFAULT_CONFIG, by=BY_CLIENT,
     pay rate; ``behavior`` adds mean deposits, deposit amount, swipes and limit.  The
     three levels are projections of one aggregate.
     """
-    rows = _prep(accounts, kind, config, True) if kind is not None else fill_zero(accounts)
+    rows = _prep(accounts, kind or "all", config, True, "total_items")
     measures = [ACCOUNTS, ITEMS]
     derived = [
         Share("pct_accounts", "accounts", 2),
@@ -345,7 +355,7 @@ def _od_limit(rows, by, pct_digits, pct_zero, ratio_digits, ratio_zero) -> DataF
 
 def od_limit_personal(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
     """Open personal accounts by each distinct overdraft limit (null limits read as 0)."""
-    rows = _prep(accounts, "personal", config, True)
+    rows = _prep(accounts, "personal", config, True, "od_limit")
     return _od_limit(rows, by, 2, 0.0, 4, 0.0)
 
 
@@ -389,12 +399,12 @@ def _dated_flags(accounts, config) -> DataFrame:
 def reg_e_by_year(accounts, config=DEFAULT_CONFIG, by=BY_CLIENT) -> DataFrame:
     """Opt-in rate of open personal accounts by the year they were opened."""
     rows = _dated_flags(accounts, config)
-    opted = F.col("acct_no").isNotNull() & (F.col("reg_e_flag") == config.opt_in_flag)
+    opted = F.col("reg_e_flag") == config.opt_in_flag if config.opt_in_flag else normalize_opt_in("reg_e_flag")
     return stratify(
         rows,
         by,
         [("year_bin", F.col("year_bin"))],
-        [ACCOUNTS, count_where("opt_in_accounts", opted)],
+        [ACCOUNTS, count_where("opt_in_accounts", opted, "acct_no")],
         [Ratio("opt_in_pct", "opt_in_accounts", "accounts", 100.0, 1, 0.0)],
         columns=_cols(by, "year_bin", IS_TOTAL, "accounts", "opt_in_accounts", "opt_in_pct"),
     )

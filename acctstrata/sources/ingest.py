@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType
 
+from acctstrata.config import DATE_FORMATS
 from acctstrata.functions.parse import (
     client_id,
     decimal_text,
@@ -49,7 +50,7 @@ def text_fields(lines: DataFrame, columns=ACCOUNT_COLUMNS) -> DataFrame:
     return lines.select(*cols)
 
 
-def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") -> DataFrame:
+def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "", dates=DATE_FORMATS) -> DataFrame:
     """Typed canonical columns from canonical text columns (other columns pass through).
 
     Parsing runs in three projections (trimmed text, decimal value, typed value) so
@@ -76,7 +77,7 @@ def parse_fields(text: DataFrame, columns=ACCOUNT_COLUMNS, suffix: str = "") ->
         if c in numeric:
             v = whole_count(f"_w_{c}", stage[c]) if ACCOUNT_TYPES[c] == LongType() else finite(stage[c])
         elif c == "open_date":
-            v = parse_date(c)
+            v = parse_date(c, dates)
         else:
             v = missing_to_null(c)
         out.append(v.cast(ACCOUNT_TYPES[c]).alias(c + suffix))
@@ -95,7 +96,7 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(*KEY_COLUMNS).dropDuplicates(list(KEY_COLUMNS))
 
 
-def canonical_accounts(parts, columns=ACCOUNT_COLUMNS, only: Column | None = None) -> DataFrame:
+def canonical_accounts(parts, columns=ACCOUNT_COLUMNS, only: Column | None = None, dates=DATE_FORMATS) -> DataFrame:
     """Union landed line tables, parse them and keep each (source_file, line_no) once.
 
     ``parts`` are DataFrames of landed lines with canonical headers.  The result has
@@ -107,16 +108,16 @@ def canonical_accounts(parts, columns=ACCOUNT_COLUMNS, only: Column | None = Non
     if only is not None:
         texts = [t.where(only) for t in texts]
     text = dedupe_lines(reduce(DataFrame.unionByName, texts))
-    typed = parse_fields(text, columns)
+    typed = parse_fields(text, columns, dates=dates)
     return typed.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *columns)
 
 
 def ingest_extracts(
-    spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS, only: Column | None = None
+    spark: SparkSession, landing_dir: str, columns=ACCOUNT_COLUMNS, only: Column | None = None, dates=DATE_FORMATS
 ) -> DataFrame:
     """The canonical account table of a landing folder: one row per landed line.
 
     ``columns`` narrows the canonical fields carried along (all by default) and
-    ``only`` the rows, by a predicate on code columns.
+    ``only`` the rows, by a predicate on code columns. ``dates`` lists the date formats.
     """
-    return canonical_accounts(read_landed_lines(spark, landing_dir), columns, only)
+    return canonical_accounts(read_landed_lines(spark, landing_dir), columns, only, dates)
