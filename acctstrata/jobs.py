@@ -24,7 +24,7 @@ from acctstrata.plans import kpis as K
 from acctstrata.plans import reports as R
 from acctstrata.plans.cohorts import cohort_label, cohort_predicate
 from acctstrata.plans.display import report_display_text as _display
-from acctstrata.plans.peers import ALL_SPELLINGS, client_peer_ranking as _ranking
+from acctstrata.plans.peers import ALL_SPELLINGS, WORD_CODES, client_peer_ranking as _ranking
 from acctstrata.schema import ACCOUNT_COLUMNS, PARSED_COLUMNS
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts as _ingest, parse_fields, text_fields
 from acctstrata.sources.landed import LANDED_TABLES, read_deliveries, read_landed_lines, read_table, source_files
@@ -399,13 +399,50 @@ def report_book(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_C
     return read_report_book(spark, run)
 
 
+def configured_reports(spark, landing_dir, out_dir: str | None = None, config=WORD_CODES) -> DataFrame:
+    """Write the twenty reports under other settings than the defaults; return their figures.
+
+    By default, codes may be words or digits, null numbers are skipped, dates may lack
+    separators, and every spelling of an opt-in counts.
+    """
+    from acctstrata.plans.pack import store_counts, write_counted_reports
+    from acctstrata.plans.values import report_values
+
+    out = out_dir or new_folder(spark, "configured-reports")
+    counts = store_counts(_ingest(spark, landing_dir, dates=config.date_formats), f"{out}/counts-{dt.datetime.now():%Y%m%dT%H%M%S%f}")
+    return report_values(write_counted_reports(*counts, out, config))
+
+
 # Streaming
 
 def incremental_extract_ingest(spark, landing_dir, work_dir: str | None = None) -> DataFrame:
-    """Ingest landed lines incrementally, each once, and return the maintained table."""
-    from acctstrata.streaming.incremental import incremental_extract_ingest as run
+    """Ingest landed lines as they arrive, each once; return the account table so far.
+
+    Calls with the same ``work_dir`` carry on where the last one stopped; without it, each
+    call starts anew in a new shared folder.
+    """
+    from acctstrata.streaming.batches import stored_accounts
+    from acctstrata.streaming.incremental import catch_up
+
+    work = (work_dir or new_folder(spark, "incremental-ingest")).rstrip("/")
+    catch_up(spark, landing_dir, work)
+    return stored_accounts(spark, work)
+
+
+def incremental_reports(spark, landing_dir, work_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:
+    """Bring the twenty reports up to date with newly landed lines; return their figures.
+
+    Only new lines are read; what older ones add is in the stored counts. ``work_dir`` is
+    used as in ``incremental_extract_ingest``.
+    """
+    from acctstrata.plans.pack import write_counted_reports
+    from acctstrata.plans.values import report_values
+    from acctstrata.streaming.batches import stored_counts
+    from acctstrata.streaming.incremental import catch_up
 
-    return run(spark, landing_dir, work_dir)
+    work = (work_dir or new_folder(spark, "incremental-reports")).rstrip("/")
+    catch_up(spark, landing_dir, work)
+    return report_values(write_counted_reports(*stored_counts(spark, work), f"{work}/reports", config))
 
 
 # Delivery and benchmark checks

@@ -71,3 +71,9 @@ def count_amounts(accounts: DataFrame, column: str = "deposit_amount") -> DataFr
 def strata_of(strata: DataFrame, family: str) -> DataFrame:
     """The rows of one family, which count every account once."""
     return strata.where(F.col("family") == family)
+
+
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """One row for each stratum, or amount, from rows that were counted at different times."""
+    added = [c for c in counts.columns if c.startswith("_")]
+    return counts.groupBy(*[c for c in counts.columns if c not in added]).agg(*[F.sum(c).alias(c) for c in added])

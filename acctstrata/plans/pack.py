@@ -86,6 +86,18 @@ def counted_reports(strata: DataFrame, amounts: DataFrame, config: ReportConfig
     }
 
 
+def write_counted_reports(strata: DataFrame, amounts: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> dict:
+    """Write the twenty reports to a new run's folder, each to its own; return them by name, read back."""
+    spark, run = strata.sparkSession, new_run(out_dir)
+
+    def write(report):
+        write_report(report[1], f"{run}/{report[0]}")
+        return report[0], read_report(spark, f"{run}/{report[0]}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(pool.map(write, counted_reports(strata, amounts, config).items()))
+
+
 def reports_of(accounts: DataFrame, strata: DataFrame, amounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict:
     """Every report, KPI table and finding of one account table, by name (lazy).
 

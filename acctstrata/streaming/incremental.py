@@ -1,12 +1,9 @@
-"""Incremental ingest: landed lines -> the canonical account table, each line once.
+"""Incremental ingest: landed lines -> account table and report counts, each line once.
 
 Both landed layouts are read as file streams. Each micro-batch is parsed into the
-canonical schema, and lines whose (source_file, line_no) the account table already holds
-are left out before the rest is appended. The table itself thus remembers what has been
-ingested: the stream keeps no state, however many lines have landed, and files may arrive
-months late. A batch that stopped half-way is read again after a restart; the part it had
-written is found in the table and not written twice. One stream at a time may write to a
-table.
+canonical schema and stored by ``acctstrata.streaming.batches``, which knows the lines of
+all earlier batches: files may arrive months late, or twice, and the stream itself keeps no
+state. One stream at a time may write to a work folder.
 """
 
 from __future__ import annotations
@@ -17,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acctstrata.functions.parse import client_id
-from acctstrata.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, to_canonical
-from acctstrata.sources.ingest import KEY_COLUMNS, dedupe_lines, parse_fields, text_fields
+from acctstrata.schema import ACCOUNT_COLUMNS, to_canonical
+from acctstrata.sources.ingest import KEY_COLUMNS, parse_fields, text_fields
 from acctstrata.sources.landed import LANDED_TABLES, table_path
-from acctstrata.sources.shared import new_folder
-from acctstrata.sources.sinks import read_accounts
+from acctstrata.streaming.batches import store_batch
 
 
 def stream_path(path: str) -> str:
@@ -53,55 +49,32 @@ def canonical_stream(streams) -> DataFrame:
     return lines.select(client_id("source_file").alias("client_id"), *KEY_COLUMNS, *ACCOUNT_COLUMNS)
 
 
-def append_new_lines(lines: DataFrame, table_dir: str) -> None:
-    """Append the lines whose key the account table lacks, each once.
-
-    Only the partitions of clients that occur in ``lines`` are searched.
-    """
-    stored = read_accounts(lines.sparkSession, table_dir).select("client_id", *KEY_COLUMNS)
-    stored = stored.join(lines.select("client_id").distinct(), "client_id", "left_semi").alias("stored")
-    new = dedupe_lines(lines).alias("new")
-    same = [new[k].eqNullSafe(stored[k]) for k in KEY_COLUMNS]
-    fresh = new.join(stored, reduce(lambda x, y: x & y, same), "left_anti")
-    fresh.hint("rebalance", "client_id").write.mode("append").partitionBy("client_id").parquet(table_dir)
-
-
 def start_incremental_ingest(
     spark: SparkSession,
     sources,
-    table_dir: str,
-    checkpoint_dir: str,
+    work_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream from landed-line ``sources`` (paths) into ``table_dir``.
+    """Start the stream from landed-line ``sources`` (paths) into ``work_dir``.
 
-    ``checkpoint_dir`` must be on storage shared by the cluster; reusing it resumes
-    where the last run stopped.  With ``available_now`` the query processes what has
-    landed and stops; otherwise it keeps running.
+    ``work_dir`` must be on storage shared by the cluster; using it again resumes where
+    the last run stopped. With ``available_now`` the query processes what has landed and
+    stops; otherwise it keeps running.
     """
-    # An empty table, so that the first batch has one to look at.
-    spark.createDataFrame([], ACCOUNT_SCHEMA).write.mode("ignore").partitionBy("client_id").parquet(table_dir)
     streams = [landed_stream(spark, p, max_files_per_trigger) for p in sources]
     writer = (
         canonical_stream(streams).writeStream
-        .foreachBatch(lambda lines, _: append_new_lines(lines, table_dir))
-        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda lines, number: store_batch(lines, number, work_dir.rstrip("/")))
+        .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def incremental_extract_ingest(spark: SparkSession, landing_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the incremental ingest over a landing folder until caught up; return the table.
-
-    The table and checkpoint go to ``work_dir``. Calls with the same ``work_dir`` carry on
-    where the last one stopped; without it, each call starts anew in a new shared folder.
-    """
-    work = (work_dir or new_folder(spark, "incremental-ingest")).rstrip("/")
-    sources = [table_path(landing_dir, t) for t in LANDED_TABLES]
-    query = start_incremental_ingest(spark, sources, f"{work}/accounts", f"{work}/checkpoint")
+def catch_up(spark: SparkSession, landing_dir: str, work_dir: str) -> None:
+    """Store every line of a landing folder that ``work_dir`` does not hold yet."""
+    query = start_incremental_ingest(spark, [table_path(landing_dir, t) for t in LANDED_TABLES], work_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_accounts(spark, f"{work}/accounts")
