@@ -381,6 +381,22 @@ def client_peer_ranking(spark, landing_dir, config=ALL_SPELLINGS) -> DataFrame:
     return _ranking(accounts(spark, landing_dir, PAY + ("reg_e_flag",), only), config)
 
 
+def portfolio_drilldown(spark, landing_dir, config=ALL_SPELLINGS) -> DataFrame:
+    """Overdraft figures for every mix of client, cohort, opt-in, eligibility, segment and item band."""
+    from acctstrata.plans.drilldown import portfolio_drilldown as run
+
+    columns = PAY + ("reg_e_flag", "od_status", "segment", "returned_items")
+    return run(accounts(spark, landing_dir, columns, cohort_predicate("labelled", config)), config)
+
+
+def line_reconciliation(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
+    """Per landed file, how many lines each report cohort counts and why it counts the others not."""
+    from acctstrata.plans.reconciliation import LINE_FIELDS, line_reconciliation as run
+
+    parts = [text_fields(p, LINE_FIELDS) for p in read_landed_lines(spark, landing_dir)]
+    return run(reduce(DataFrame.unionByName, parts), config)
+
+
 # Bundles of outputs
 
 def report_pack(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:

@@ -9,6 +9,9 @@ They are for testing on small data, not for production runs.
 
 from __future__ import annotations
 
+from acctstrata.plans.drilldown import DRILLDOWN_SQL
+from acctstrata.plans.reconciliation import RECONCILIATION_SQL
+
 MISSING = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A')"
 DECIMAL_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 TIME_RE = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -84,14 +87,14 @@ def _parsed(field: str, x: str) -> str:
     return _number(x)
 
 
-def _landed_text() -> str:
+def _landed_lines() -> str:
     std = ", ".join(f"{v[0]} AS {k}" for k, v in LAYOUT_FIELDS.items())
     alt = ", ".join(f"{v[1] if v[1] else 'NULL::VARCHAR'} AS {k}" for k, v in LAYOUT_FIELDS.items())
-    return (
-        f"SELECT DISTINCT ON (source_file, line_no) * FROM ("
-        f"SELECT source_file, line_no, {std} FROM od_extract UNION ALL "
-        f"SELECT source_file, line_no, {alt} FROM od_extract_alt)"
-    )
+    return f"SELECT source_file, line_no, {std} FROM od_extract UNION ALL SELECT source_file, line_no, {alt} FROM od_extract_alt"
+
+
+def _landed_text() -> str:
+    return f"SELECT DISTINCT ON (source_file, line_no) * FROM ({_landed_lines()})"
 
 
 CLIENT_ID = (
@@ -106,6 +109,13 @@ CANONICAL_ACCOUNTS_SQL = (
     + f" FROM ({_landed_text()})"
 )
 
+# Every landed line's canonical fields, repeated lines numbered.
+LANDED_COPIES_SQL = (
+    f"SELECT {CLIENT_ID} AS client_id, source_file, row_number() OVER (PARTITION BY source_file, line_no) AS copy, "
+    + ", ".join(f"{_parsed(k, k)} AS {k}" for k in FIELD_ORDER)
+    + f" FROM ({_landed_lines()})"
+)
+
 # Each distinct landed line as canonical text, with its client id.
 LANDED_TEXT_SQL = f"SELECT {CLIENT_ID} AS client_id, * FROM ({_landed_text()})"
 
@@ -700,6 +710,8 @@ RUN_MANIFEST_SQL = (
 
 # Query name -> reference SQL, for every query whose result the SQL states exactly.
 REFERENCE_SQL = {
+    "portfolio_drilldown": _with(DRILLDOWN_SQL),
+    "line_reconciliation": f"WITH landed AS ({LANDED_COPIES_SQL}) {RECONCILIATION_SQL}",
     "ingest_extracts": INGEST_EXTRACTS_SQL,
     "incremental_extract_ingest": INGEST_EXTRACTS_SQL,
     "extract_preview": EXTRACT_PREVIEW_SQL,
