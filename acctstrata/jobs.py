@@ -421,12 +421,20 @@ def configured_reports(spark, landing_dir, out_dir: str | None = None, config=WO
     By default, codes may be words or digits, null numbers are skipped, dates may lack
     separators, and every spelling of an opt-in counts.
     """
-    from acctstrata.plans.pack import store_counts, write_counted_reports
+    from acctstrata.plans.pack import counted_reports, new_run, store_counts, write_each
     from acctstrata.plans.values import report_values
 
-    out = out_dir or new_folder(spark, "configured-reports")
-    counts = store_counts(_ingest(spark, landing_dir, dates=config.date_formats), f"{out}/counts-{dt.datetime.now():%Y%m%dT%H%M%S%f}")
-    return report_values(write_counted_reports(*counts, out, config))
+    run = new_run(out_dir or new_folder(spark, "configured-reports"))
+    counts = store_counts(_ingest(spark, landing_dir, dates=config.date_formats), run)
+    return report_values(write_each(counted_reports(*counts, config), run))
+
+
+def report_readiness(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:
+    """Write the reports that each client's extracts can fill; return the state of every client's reports."""
+    from acctstrata.plans.pack import write_fitting_reports
+
+    out = out_dir or new_folder(spark, "fitting-reports")
+    return write_fitting_reports(accounts(spark, landing_dir), read_deliveries(spark, landing_dir), out, config)["readiness"]
 
 
 # Streaming
@@ -451,14 +459,14 @@ def incremental_reports(spark, landing_dir, work_dir: str | None = None, config=
     Only new lines are read; what older ones add is in the stored counts. ``work_dir`` is
     used as in ``incremental_extract_ingest``.
     """
-    from acctstrata.plans.pack import write_counted_reports
+    from acctstrata.plans.pack import counted_reports, new_run, write_each
     from acctstrata.plans.values import report_values
     from acctstrata.streaming.batches import stored_counts
     from acctstrata.streaming.incremental import catch_up
 
     work = (work_dir or new_folder(spark, "incremental-reports")).rstrip("/")
     catch_up(spark, landing_dir, work)
-    return report_values(write_counted_reports(*stored_counts(spark, work), f"{work}/reports", config))
+    return report_values(write_each(counted_reports(*stored_counts(spark, work), config), new_run(f"{work}/reports")))
 
 
 # Delivery and benchmark checks

@@ -32,6 +32,7 @@ from acctstrata.plans import reports as R
 from acctstrata.plans.book import book_rows, text_table
 from acctstrata.plans.cohorts import cohort_label
 from acctstrata.plans.display import report_display_text
+from acctstrata.plans.readiness import fitting_reports, lacking_columns, report_readiness, stopped_reports
 from acctstrata.sources.csv_files import load_csv_folder
 from acctstrata.sources.ingest import KEY_COLUMNS, ingest_extracts
 from acctstrata.sources.landed import read_deliveries
@@ -86,16 +87,32 @@ def counted_reports(strata: DataFrame, amounts: DataFrame, config: ReportConfig
     }
 
 
-def write_counted_reports(strata: DataFrame, amounts: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> dict:
-    """Write the twenty reports to a new run's folder, each to its own; return them by name, read back."""
-    spark, run = strata.sparkSession, new_run(out_dir)
+def write_each(reports: dict, run: str) -> dict:
+    """Write every table to a folder of its name below ``run``; return them by name, read back."""
+    spark = next(iter(reports.values())).sparkSession
 
     def write(report):
         write_report(report[1], f"{run}/{report[0]}")
         return report[0], read_report(spark, f"{run}/{report[0]}")
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return dict(pool.map(write, counted_reports(strata, amounts, config).items()))
+        return dict(pool.map(write, reports.items()))
+
+
+def write_fitting_reports(accounts: DataFrame, deliveries: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> dict:
+    """Write the reports that each client's extracts can fill to a new run's folder.
+
+    ``readiness`` beside them tells the state of every client's reports, and ``stopped`` why
+    some were not written.
+    """
+    run, spark = new_run(out_dir), accounts.sparkSession
+    write_accounts(accounts, f"{run}/accounts")
+    stored = read_accounts(spark, f"{run}/accounts")
+    strata, amounts = store_counts(stored, run)
+    lacking = lacking_columns(stored.select("client_id", "source_file").distinct(), deliveries)
+    readiness = write_each({"readiness": report_readiness(strata, lacking, config)}, run)["readiness"]
+    reports = fitting_reports(counted_reports(strata, amounts, config), readiness)
+    return write_each({"stopped": stopped_reports(readiness, strata), **reports}, run) | {"readiness": readiness}
 
 
 def reports_of(accounts: DataFrame, strata: DataFrame, amounts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict:
