@@ -429,6 +429,21 @@ def configured_reports(spark, landing_dir, out_dir: str | None = None, config=WO
     return report_values(write_each(counted_reports(*counts, config), run))
 
 
+def behaviour_segments(spark, landing_dir, out_dir: str | None = None, segments: int = 5, config=DEFAULT_CONFIG) -> DataFrame:
+    """Cluster all accounts by how they are used and write the portfolio KPIs of every client and segment.
+
+    Returns the segment of every account line.
+    """
+    from acctstrata.plans.pack import new_run, write_each
+    from acctstrata.plans.segments import FIGURES, behaviour_segments as run
+
+    folder = new_run(out_dir or new_folder(spark, "behaviour-segments"))
+    columns = tuple(c for c in dict.fromkeys((*FEATURES, *FIGURES)) if c != "segment")
+    found = write_each({"accounts": run(accounts(spark, landing_dir, columns), segments)}, folder)["accounts"]
+    write_each({"segment_kpis": K.segment_kpis(with_features(found, config), segment="behaviour_segment")}, folder)
+    return found.select("source_file", "line_no", "client_id", "behaviour_segment")
+
+
 def report_readiness(spark, landing_dir, out_dir: str | None = None, config=DEFAULT_CONFIG) -> DataFrame:
     """Write the reports that each client's extracts can fill; return the state of every client's reports."""
     from acctstrata.plans.pack import write_fitting_reports
