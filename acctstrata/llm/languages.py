@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from acctstrata.llm.storage import materialize
+
 UNKNOWN = "und"
 BUCKETS, DIMENSIONS, EPOCHS, RATE = 1 << 15, 16, 5, 0.5
-#: The sample: at most so many languages (the most frequent), passages of each, and letters of a passage.
-MAX_LANGUAGES, PASSAGES, PASSAGE = 200, 1000, 1000
+#: The sample: so many passages of each language, or fewer where all together would exceed the second
+#: number (but never under 20), and letters of a passage.
+PASSAGES, ALL_PASSAGES, PASSAGE = 1000, 200_000, 1000
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +71,7 @@ class LanguageModel:
         """The language, its probability, and whether it is sure enough to accept."""
         logits = self.logits(text)
         if logits is None or not self.languages:
-            return UNKNOWN, 0.0, False
+            return UNKNOWN, 0.0, logits is not None
         chances = _softmax(logits / self.temperature)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best]), bool(chances[best] >= self.threshold)
@@ -127,17 +130,18 @@ def _calibrate(model: LanguageModel, passages: list[tuple[str, str]]) -> None:
     model.threshold = 0.6 * float(np.quantile(right, 0.001)) if len(right) else 0.0
 
 
-def labelled_sample(docs: DataFrame, text: str, language: str, doc_id: str) -> list[tuple[str, str]]:
-    """At most ``PASSAGES`` passages of each language, from anywhere in its texts."""
-    rows = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    counts = rows.groupBy(F.col(language).alias("_name")).count().orderBy(F.desc("count"), "_name").limit(MAX_LANGUAGES)
-    chance = F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1_000_000)) / 1e6
-    at = F.pmod(F.xxhash64(doc_id, F.lit("place")), F.greatest(F.lit(1), F.length(text) - PASSAGE)) + 1
-    picked = rows.join(F.broadcast(counts), F.col(language) == F.col("_name"))
-    picked = picked.where(chance * F.col("count") <= 2 * PASSAGES).select(
-        F.substring(F.col(text), at.cast("int"), F.lit(PASSAGE)).alias("text"), F.col("_name").alias("language"), chance.alias("chance"))
+def labelled_sample(docs: DataFrame, text: str, language: str, doc_id: str, passages: int = PASSAGES,
+                    length: int = PASSAGE) -> list[tuple[str, str]]:
+    """About ``passages`` passages of each language, from anywhere in its texts."""
+    rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(doc_id).alias("id")).where("text is not null and language is not null")
+    counts = materialize(rows.groupBy("language").agg(F.count("*").alias("documents")))
+    share = min(passages, max(20, ALL_PASSAGES // max(1, counts.count())))
+    chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1e6
+    at = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.lit(1), F.length("text") - length)) + 1
+    picked = rows.join(counts, "language").where(chance * F.col("documents") <= 2 * share).select(
+        F.substring("text", at.cast("int"), F.lit(length)).alias("text"), "language", chance.alias("chance"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy("chance", "text"))
-    kept = picked.withColumn("rank", rank).where(F.col("rank") <= PASSAGES).orderBy("language", "rank")
+    kept = picked.withColumn("rank", rank).where(F.col("rank") <= share).orderBy("language", "rank")
     return [(r["text"], r["language"]) for r in kept.select("text", "language").collect()]
 
 
@@ -146,8 +150,8 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame, doc_id: str = "do
     """``docs`` with ``_language``, ``_score`` (0 to 1) and ``_accepted`` added to every row.
 
     Only the text is judged. Null texts and texts without a letter are ``und`` with
-    score 0 and are not accepted; so is everything if ``learn_from`` has no labelled
-    text. Repeated rows are judged alike.
+    score 0 and are not accepted. If ``learn_from`` has no labelled text, nothing can be
+    told apart: every text is ``und``, and those with a letter are accepted. Repeated rows are judged alike.
     """
     model = train(labelled_sample(learn_from, text, language, doc_id))
     names = docs.columns

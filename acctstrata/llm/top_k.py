@@ -24,8 +24,6 @@ from acctstrata.llm.storage import materialize
 SHARD_ROWS, QUERY_ROWS = 4096, 512
 #: Reading also stops once only one row in so many can still qualify; these are resolved.
 RESOLVED = 4
-#: Scaled components beyond this could overflow a 64-bit score and are clipped to it.
-LARGEST = 2**24
 
 
 def finite_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -86,12 +84,17 @@ class SortedLists:
 
     def best(self, queries: np.ndarray, own: np.ndarray, k: int, known: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """For each query, ids and exact scores of its ``k`` best candidates, ties to smaller ids."""
-        small = float(np.abs(queries).max(initial=0)) * float(self.largest.sum()) < 2**53
-        exact = self.vectors.astype(float) if small else self.vectors
+        highest = float(np.abs(queries.astype(float)).max(initial=0)) * float(self.largest.sum(dtype=float))
+        # Whole numbers are exact as doubles up to 2^53 and as long integers up to 2^63; Python's own have no end.
+        exact = self.vectors.astype(float if highest < 2**53 else np.int64 if highest < 2**62 else object)
         ids, scores = [], []
         for query, alive in zip(queries.astype(exact.dtype), self.candidates(queries, own, k, known)):
             left = np.flatnonzero(alive)
             found = exact[left] @ query
+            if exact.dtype == object:
+                if max(map(abs, found), default=0) >= 2**63:
+                    raise OverflowError("a score does not fit a 64-bit integer")
+                found = found.astype(np.int64)
             if len(left) > k:
                 near = found >= np.partition(found, -k)[-k]
                 left, found = left[near], found[near]
@@ -107,12 +110,12 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int =
 
     The score is the inner product of components floored after multiplying by
     ``scale``. Ties go to the smaller id; a query does not match its own id, and one
-    whose row is repeated is answered once. Vectors
-    that are null, empty, or hold null or non-finite components take no part, nor do
+    whose row is repeated is answered once. Scores are exact; one that does not fit a
+    64-bit integer is an error. Vectors that are null, empty, or hold null or non-finite components take no part, nor do
     vectors whose length differs from most. An empty table gives no row.
     """
     def scaled(df: DataFrame) -> DataFrame:
-        whole = F.transform("vector", lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x * scale))).cast("int"))
+        whole = F.transform("vector", lambda x: F.floor(x * scale).cast("long"))
         return finite_vectors(df, vec_id, vector).select("vec_id", whole.alias("vector"))
 
     everything, asked = materialize(scaled(rows)), materialize(scaled(queries))

@@ -26,43 +26,63 @@ RECORD = (
 )
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<title\b[^>]*>[^<]*(?:</title\s*>)?|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-#: Where a head begins and ends, and the parts in which such tags are mere text.
-HEAD = re.compile(r"<(head|body|!--|script|style|title)(?![\w-])|<(/head)\s*>", re.I)
-CLOSING = {"!--": re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title")}}
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|pre|blockquote|hr|dt|dd)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+#: A tag with its attributes, whose quoted values may hold any sign; or the start of a comment or declaration.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<(!--)|<[!?][^<>]*+>""")
+ATTRIBUTE = r"""(?<![\w-]){}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+HREF, LANG = (re.compile(ATTRIBUTE.format(name), re.I) for name in ("href", "lang"))
+#: Elements whose content is no text, those that start a new line, and cells, which a blank sets apart.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")}
+BLOCKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section header footer nav pre blockquote hr dt dd".split())
+CELLS = frozenset(("td", "th", "option"))
+TITLE_END = re.compile("</title|<", re.I)
 BLANKS, LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n\s*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
-def without_head(page: str) -> str:
-    """The page without its head, which lasts to its end tag or, as that may be left out, to the body's start tag.
+class Page:
+    """A page's text, title, language and links, read in one pass from left to right.
 
-    A page with neither tag stays whole.
+    The text is what a reader sees: no markup, scripts or comments, and one line for each
+    block. The head lasts to its end tag or, as that may be left out, to the body's start
+    tag; a page with neither keeps its whole text.
     """
-    start, at, unclosed = None, 0, set()
-    while tag := HEAD.search(page, at):
-        name, at = (tag[1] or tag[2]).lower(), tag.end()
-        if name in CLOSING:
-            end = None if name in unclosed else CLOSING[name].search(page, at)
-            at = end.end() if end else at
-            unclosed |= set() if end else {name}
-        elif name == "head":
-            start = tag.start() if start is None else start
-        elif start is not None:
-            return f"{page[:start]} {page[tag.start() if name == 'body' else at:]}"
-        elif name == "body":
-            break
-    return page
-
-
-def plain_text(page: str) -> str:
-    """The text a reader sees: no markup, scripts or comments; one line for each block."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", without_head(page))))
-    return LINES.sub("\n", BLANKS.sub(" ", entities.unescape(text))).strip()
+
+    def __init__(self, page: str):
+        self.title, self.language, self.links = None, None, []
+        parts, at, head = [], 0, None
+        while tag := TAG.search(page, at):
+            parts.append(page[at:tag.start()])
+            at = tag.end()
+            closing, name = tag[1], (tag[2] or "").lower()
+            if tag[4]:
+                at = page.find("-->", at) + 3
+                parts.append(" ")
+                if at < 3:
+                    at = len(page)
+            elif name in HIDDEN and not closing:
+                end = HIDDEN[name].search(page, at)
+                at = end.end() if end else len(page)
+                parts.append(" ")
+            elif name == "title" and not closing:
+                end = TITLE_END.search(page, at)
+                content = page[at:end.start() if end else len(page)]
+                self.title = entities.unescape(content).strip() if self.title is None else self.title
+                at += len(content)
+                parts.append(" ")
+            elif name == "head" and not closing:
+                head = len(parts) if head is None else head
+            elif head and (name == "head" or name == "body" and not closing):
+                parts[head:] = " "
+                head = 0
+            elif name in BLOCKS:
+                parts.append("\n")
+            elif name in CELLS:
+                parts.append(" ")
+            elif name == "a" and not closing and (link := HREF.search(tag[3])):
+                self.links.append(entities.unescape(link[1] or link[2] or link[3] or ""))
+            elif name == "html" and self.language is None and (language := LANG.search(tag[3])):
+                self.language = language[1] or language[2] or language[3]
+        parts.append(page[at:])
+        self.text = LINES.sub("\n", BLANKS.sub(" ", entities.unescape("".join(parts)))).strip()
 
 
 def digest(content: bytes) -> str:
@@ -82,15 +102,10 @@ def _utf8(text: str) -> bytes:
 def _records(page_id: int | None, url: str | None, page: str, headers: str | None, own_id: str | None) -> Iterator[tuple]:
     payload = digest(_utf8(page))
     source = own_id or response_id(page_id, url, payload)
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    envelope = {
-        "title": entities.unescape(title[1]).strip() if title else None,
-        "language": language[1] if language else None,
-        "payload_length": len(_utf8(page)),
-        "links": [entities.unescape(a or b or c) for a, b, c in LINK.findall(page)],
-    }
+    read = Page(page)
+    envelope = {"title": read.title, "language": read.language, "payload_length": len(_utf8(page)), "links": read.links}
     contents = (("metadata", "application/json", json.dumps(envelope, ensure_ascii=False)),
-                ("conversion", "text/plain", plain_text(page)))
+                ("conversion", "text/plain", read.text))
     for kind, content_type, content in contents:
         block = _utf8(content)
         own = f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{source} {kind}')}>"

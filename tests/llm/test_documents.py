@@ -4,10 +4,12 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -135,9 +137,23 @@ def test_archive_files_hold_the_derived_records(spark, scratch):
 def test_text_of_pages_whose_head_has_no_end_tag():
     head = "<html><head><title>T</title><style>p {}</style><script>'<body>'</script>"
     for end in ("", "<body>", "</head>", "</head><body>"):
-        assert warc.plain_text(f"{head}{end}<p>Hello world</p>") == "Hello world"
-    assert warc.plain_text("<!-- <head> --><title>T</title><header>Top</header><p>Hello") == "Top\nHello"
-    assert warc.plain_text("<head><title>T<script></head><body>Hello") == "Hello"
+        assert warc.Page(f"{head}{end}<p>Hello world</p>").text == "Hello world"
+    assert warc.Page("<!-- <head> --><title>T</title><header>Top</header><p>Hello").text == "Top\nHello"
+    assert warc.Page("<head><title>T</title></head><body>Hello").text == "Hello"
+
+
+def test_cells_stay_apart_and_quoted_values_are_no_text():
+    table = warc.Page('<table><tr><th>Name<th>Age</tr><tr><td>Ann</td><td>7</td></tr></table><p title="a > b">Hello</p> 1 < 2')
+    assert table.text == "Name Age\nAnn 7\nHello\n1 < 2"
+    page = warc.Page("<html data-lang=x lang=de><a class='>' href='/a'>x</a><a data-href=no>y</a><a href=b>z</a><title>One</title><title>Two</title>")
+    assert (page.language, page.links, page.title) == ("de", ["/a", "b"], "One")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<title>", "<script>", "<!--", "<a href='", '<a x="', "<", "<head>", "<p title='\"", "</"])
+def test_a_megabyte_of_unclosed_tags_takes_no_time(piece):
+    begun = time.process_time()
+    warc.Page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begun < 3
 
 
 def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
@@ -148,4 +164,14 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir):
     odd = documents(spark, [None, "", "123 !?", "The " * 100000])
     found = {r["doc_id"]: r for r in languages.identify_languages(odd, odd).collect()}
     assert [found[i]["_language"] for i in range(4)] == ["und", "und", "und", "en"] and not found[2]["_accepted"]
-    assert languages.identify_languages(odd, odd.limit(0)).where("_accepted").count() == 0
+    unlabelled = languages.identify_languages(odd, odd.limit(0)).collect()
+    assert {r["_language"] for r in unlabelled} == {"und"} and [r["doc_id"] for r in unlabelled if r["_accepted"]] == [3]
+    clash = odd.selectExpr("*", "1 as count", "2 as language", "3 as id")
+    assert [r["_language"] for r in languages.identify_languages(clash, clash).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
+
+
+def test_every_language_is_learned(spark):
+    letters = [chr(0x4E00 + i) for i in range(230)]
+    rows = [(i * 8 + j, letter * (5 + j), f"l{i}") for i, letter in enumerate(letters) for j in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {language for _, language in languages.labelled_sample(docs, "text", "lang", "doc_id")} == {r[2] for r in rows}

@@ -1,6 +1,10 @@
 """Nearest neighbours and exact top-k against brute force."""
 
+import math
+
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 
 from acctstrata.llm.neighbours import nearest_neighbours
 from acctstrata.llm.top_k import top_inner_products
@@ -35,6 +39,24 @@ def test_top_inner_products_are_exact(spark):
     assert top_inner_products(rows.limit(0), rows.limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e5, 1e6, 4e6])
+def test_large_components_are_scored_exactly(spark, size):
+    made = np.random.default_rng(2).uniform(-size, size, (60, 3))
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(made.tolist())], "vec_id long, embedding array<double>")
+    whole = [[math.floor(256 * x) for x in v] for v in made.tolist()]
+    expected = []
+    for q in (0, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, top_inner_products(rows, rows.where("vec_id % 50 = 0"), 5).collect())) == expected
+
+
+def test_scores_beyond_a_long_are_an_error(spark):
+    rows = spark.createDataFrame([(0, [1e9]), (1, [1e9])], "vec_id long, embedding array<double>")
+    with pytest.raises(PythonException, match="does not fit"):
+        top_inner_products(rows, rows, 1).collect()
+
+
 def test_repeated_query_rows_are_answered_once(spark):
     rows = table(spark, vectors()[:100])
     asked = rows.where("vec_id = 50")
