@@ -12,15 +12,12 @@ Every landed field is text exactly as found in the file.
 
 from __future__ import annotations
 
-import csv
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from acctstrata.schema import canonical_names, to_canonical
+from acctstrata.schema import DoubledHeaderError, to_canonical
 
 LANDED_TABLES = ("od_extract", "od_extract_alt")
 DELIVERY_TABLE = "extract_files"
@@ -52,33 +49,19 @@ def source_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def csv_headers(spark: SparkSession, paths) -> dict[str, list[str]]:
-    """Header line -> the files that start with it.
-
-    The first line of a file is the first row of the task that reads its first block.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
-    firsts = lines.where("start = 0").groupBy("path").agg(F.first("value").alias("header"))
-    grouped = firsts.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    found: dict[str, list[str]] = {}
-    for r in grouped.orderBy("header").toLocalIterator():
-        # Spark reports paths percent-encoded, but reads plain ones.
-        found.setdefault(r["header"].lstrip("\ufeff"), []).extend(map(unquote, r["paths"]))
-    return found
-
-
 def read_extract_csv(spark: SparkSession, paths) -> DataFrame:
     """Read headed UTF-8 extract CSV files or folders as canonical text columns plus source_file.
 
-    Files are grouped by their header line and each group is read by its own header, so
-    files whose columns come in different orders or spellings line up by meaning. A file
-    that names a column twice raises DoubledHeaderError. Every field stays text.
+    Each file is read by its own header, so files whose columns come in different orders or
+    spellings line up by meaning. A file that names a column twice raises
+    DoubledHeaderError. Every field stays text.
     """
-    parts = []
-    for header, files in csv_headers(spark, paths).items():
-        names = canonical_names(next(csv.reader([header])))
-        schema = StructType([StructField(n, StringType()) for n in names])
-        raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(files)
-        parts.append(raw.withColumn("source_file", F.col("_metadata.file_path")))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    from acctstrata.operators.deliveries import delivery_headers
+    from acctstrata.sources.records import read_csv_text
+
+    text, files = read_csv_text(spark, paths)
+    log = files.select(F.col("path").alias("delivery_id"), F.col("path").alias("source_file"), "header_line")
+    doubled = delivery_headers(log).where("doubled").orderBy("delivery_id", "position").first()
+    if doubled:
+        raise DoubledHeaderError(f"{doubled['source_file']} names {doubled['canonical']} twice, as {doubled['raw_header']!r} and again")
+    return text.withColumnRenamed("path", "source_file")
