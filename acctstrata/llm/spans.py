@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Matches whose spans are gathered in one array before they join the others.
+CHUNK = 256
 SPAN = "array<struct<start:int,ord:int,end:int,kind:string,value:string,before:string>>"
 
 
@@ -35,14 +37,34 @@ def find_spans(df: DataFrame, text: str, kinds: list[Kind], out: str) -> DataFra
         hits, gaps, spans = (f"_{part}_{kind.name}" for part in ("hits", "gaps", "spans"))
         df = df.withColumn(hits, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
         df = df.withColumn(gaps, F.when(F.size(hits) > 0, F.split(text, kind.pattern, -1)))
-        df = df.withColumn(spans, F.when(F.size(hits) > 0, _placed(F.arrays_zip(gaps, hits), gaps, hits, order, kind)))
+        df = df.withColumn(spans, F.when(F.size(hits) > 0, _placed(gaps, hits, order, kind)))
         found.append(spans)
     empty = F.array().cast(SPAN)
     joined = F.array_sort(F.concat(*[F.coalesce(F.col(c), empty) for c in found]))
     return df.withColumn(out, joined).drop(*[c.replace("_spans_", p) for c in found for p in ("_hits_", "_gaps_", "_spans_")])
 
 
-def _placed(pairs: Column, gaps: str, hits: str, order: int, kind: Kind) -> Column:
+def _in_chunks(columns: list[str], start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Walk over the zipped array ``columns`` with a state of ``at`` and ``found``, and return all that was found.
+
+    Appending to an array copies it. ``found`` therefore begins anew with each chunk of
+    items, and the chunks' arrays are joined at the end, which keeps the cost in
+    proportion to the items. ``start`` is the state at the beginning.
+    """
+    def chunk_of(number: Column) -> Column:
+        return F.arrays_zip(*[F.slice(c, number * CHUNK + 1, CHUNK).alias(c) for c in columns])
+
+    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(columns[0]) - 1) / CHUNK).cast("int")), chunk_of)
+
+    def walk(state: Column, chunk: Column) -> Column:
+        inner = F.aggregate(chunk, F.struct(state["at"].alias("at"), start["found"].alias("found")), step)
+        return F.struct(inner["at"].alias("at"), F.concat(state["found"], F.array(inner["found"])).alias("found"))
+
+    outer = F.struct(start["at"].alias("at"), F.slice(F.array(start["found"]), 1, 0).alias("found"))
+    return F.flatten(F.aggregate(chunks, outer, walk, lambda state: state["found"]))
+
+
+def _placed(gaps: str, hits: str, order: int, kind: Kind) -> Column:
     """Walk over (gap, hit) pairs, keeping the position, and collect the valid hits."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
@@ -59,7 +81,7 @@ def _placed(pairs: Column, gaps: str, hits: str, order: int, kind: Kind) -> Colu
         grown = F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), grown.alias("found"))
 
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    return _in_chunks([gaps, hits], start, step)
 
 
 def span_text(spans: str | Column) -> Column:

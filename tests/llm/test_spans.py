@@ -1,6 +1,7 @@
 """Personal data and secrets against plain regular expressions. All identifiers here are made up for the test."""
 
 import hashlib
+import random
 import re
 
 from acctstrata.llm.personal_data import find_personal_data, mask_personal_data, personal_data_report
@@ -83,3 +84,23 @@ def test_ownership_separates_examples_from_live_secrets(spark):
     assert rows[0]["n_example"] == 1 and rows[0]["n_live"] == 0 and rows[0]["n_assign"] == 1
     assert rows[10]["spans"] == "token:4:25" and rows[10]["n_live"] == 1
     assert rows[11]["n_live"] == 1 and rows[12]["n_access"] == 1 and rows[12]["n_hex"] == 1 and rows[13]["spans"] == ""
+
+
+def plain_secrets(text):
+    """The fixed patterns of secrets as plain expressions, for texts made up for the test."""
+    patterns = {
+        "assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+                   r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
+    found = [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, (kind, (pattern, size)) in enumerate(patterns.items())
+             for m in re.finditer(pattern, text or "") if len(m[1]) >= size]
+    return ",".join(span for _, _, span in sorted(found))
+
+
+def test_fixed_secret_patterns_equal_plain_expressions(spark):
+    chance = random.Random(8)
+    parts = ["password", "PassWD", "api_key", "APIKEY", "token", "secret", "=", ":", " ", '"', "'", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "x", "é", "hunter2-", "_", "\n"]
+    texts = [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(600)), "AKIA" + "A1" * 8 + " " + "token=abcdefgh " * 1500]
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = secrets_report(find_secrets(docs)).select("doc_id", "base_sha256").collect()
+    assert {r.doc_id: r.base_sha256 for r in rows} == {i: hashlib.sha256(plain_secrets(t).encode()).hexdigest() for i, t in enumerate(texts)}
