@@ -25,6 +25,8 @@ BUCKETS, DIMENSIONS, EPOCHS, RATE = 1 << 15, 16, 5, 0.5
 #: The sample: so many passages of each language, or fewer where all together would exceed the second
 #: number (but never under 20), and letters of a passage.
 PASSAGES, ALL_PASSAGES, PASSAGE = 1000, 200_000, 1000
+#: The numbers of documents of so many languages are sent to every task.
+FEW_LANGUAGES = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -132,14 +134,21 @@ def _calibrate(model: LanguageModel, passages: list[tuple[str, str]]) -> None:
 
 def labelled_sample(docs: DataFrame, text: str, language: str, doc_id: str, passages: int = PASSAGES,
                     length: int = PASSAGE) -> list[tuple[str, str]]:
-    """About ``passages`` passages of each language, from anywhere in its texts."""
-    rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(doc_id).alias("id")).where("text is not null and language is not null")
+    """About ``passages`` passages of each language, from anywhere in its texts.
+
+    Passages are cut out and chosen where their texts are read; only with more than
+    ``FEW_LANGUAGES`` are they shuffled before the choice.
+    """
+    known = F.col(text).isNotNull() & F.col(language).isNotNull()
+    chance = F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1_000_000)) / 1e6
+    at = F.pmod(F.xxhash64(doc_id, F.lit("place")), F.greatest(F.lit(1), F.length(text) - length)) + 1
+    rows = docs.where(known).select(
+        F.substring(F.col(text), at.cast("int"), F.lit(length)).alias("text"), F.col(language).alias("language"), chance.alias("chance"))
     counts = materialize(rows.groupBy("language").agg(F.count("*").alias("documents")))
-    share = min(passages, max(20, ALL_PASSAGES // max(1, counts.count())))
-    chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1e6
-    at = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.lit(1), F.length("text") - length)) + 1
-    picked = rows.join(counts, "language").where(chance * F.col("documents") <= 2 * share).select(
-        F.substring("text", at.cast("int"), F.lit(length)).alias("text"), "language", chance.alias("chance"))
+    languages = counts.count()
+    share = min(passages, max(20, ALL_PASSAGES // max(1, languages)))
+    counts = F.broadcast(counts) if languages <= FEW_LANGUAGES else counts
+    picked = rows.join(counts, "language").where(F.col("chance") * F.col("documents") <= 2 * share)
     rank = F.row_number().over(Window.partitionBy("language").orderBy("chance", "text"))
     kept = picked.withColumn("rank", rank).where(F.col("rank") <= share).orderBy("language", "rank")
     return [(r["text"], r["language"]) for r in kept.select("text", "language").collect()]
