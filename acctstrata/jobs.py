@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from acctstrata.config import DEFAULT_CONFIG
 from acctstrata.operators import deliveries as D
 from acctstrata.operators import profile as P
+from acctstrata.operators.counted import COHORT, ROWS, count_deposits
 from acctstrata.operators.features import FEATURE_INPUTS, account_features as _features, with_features
 from acctstrata.plans import insights as I
 from acctstrata.plans import kpis as K
@@ -119,6 +120,21 @@ def status_value_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return P.status_value_counts(accounts(spark, landing_dir, ("account_status",)))
 
 
+def frequent_values(spark: SparkSession, landing_dir: str, out_dir: str | None = None, min_share: float = 0.01) -> DataFrame:
+    """Per client and canonical column, every value that at least one line in a hundred holds.
+
+    Shows placeholders, defaults and local codes before reports are trusted. The account
+    table is stored first, since it is read twice.
+    """
+    from acctstrata.operators.frequent import frequent_values as run
+    from acctstrata.plans.pack import new_run
+    from acctstrata.sources.sinks import read_accounts, write_accounts
+
+    path = f"{new_run(out_dir or new_folder(spark, 'frequent-values'))}/accounts"
+    write_accounts(accounts(spark, landing_dir), path)
+    return run(read_accounts(spark, path), ACCOUNT_COLUMNS, min_share=min_share)
+
+
 def key_metrics(spark: SparkSession, landing_dir: str, config=DEFAULT_CONFIG) -> DataFrame:
     """Per client: accounts with items, total spend, active accounts."""
     return P.key_metrics(accounts(spark, landing_dir, ("account_status", "total_items", "spend")), config)
@@ -191,8 +207,14 @@ def account_type_summary(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame
 
 
 def account_type_deposit_profile(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:
-    """Open accounts by account type with deposit means and medians."""
-    return R.account_type_deposit_profile(accounts(spark, landing_dir, PAY + DEPOSITS, cohort_predicate("open", config)), config)
+    """Open accounts by account type with deposit means and medians.
+
+    The landed lines are read once; means and medians both come from the stored counts.
+    """
+    path = new_folder(spark, "deposit-counts")
+    count_deposits(accounts(spark, landing_dir, PAY + DEPOSITS, cohort_predicate("open", config))).write.parquet(path)
+    counts = spark.read.parquet(path)
+    return R.account_type_deposit_profile(counts, config, amounts=counts.select(*COHORT, "deposit_amount", ROWS))
 
 
 def deposit_distribution_personal(spark, landing_dir, config=DEFAULT_CONFIG) -> DataFrame:

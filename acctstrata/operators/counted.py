@@ -13,7 +13,7 @@ measured column that has too many different values to be a family of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How many accounts a row stands for.
@@ -47,17 +47,22 @@ def is_counted(df: DataFrame) -> bool:
     return ROWS in df.columns
 
 
+def _totals(measured, prefix: str = "") -> list[Column]:
+    """How many accounts there are and, for every measured column, its values' number and sum."""
+    found = [F.count("*").alias(ROWS)]
+    for c in measured:
+        found.append(F.count(prefix + c).alias(number_of(c)))
+        if c != "acct_no":
+            found.append(F.sum(prefix + c).alias(sum_of_values(c)))
+    return found
+
+
 def count_strata(accounts: DataFrame) -> DataFrame:
     """Every family's strata of ``accounts``, told apart by ``family``; one scan and one shuffle of partial sums."""
     keys = list(dict.fromkeys([*COHORT, *(c for family in FAMILIES.values() for c in family)]))
-    inputs = {f"_{c}": F.col(c) for c in MEASURED}
     rows = accounts.select(*[F.trunc(c, "year").alias(c) if c == "open_date" else F.col(c) for c in keys],
-                           *[c.alias(name) for name, c in inputs.items()])
-    counted = [F.count("*").alias(ROWS)]
-    for c in MEASURED:
-        counted.append(F.count(f"_{c}").alias(number_of(c)))
-        if c != "acct_no":
-            counted.append(F.sum(f"_{c}").alias(sum_of_values(c)))
+                           *[F.col(c).alias(f"_{c}") for c in MEASURED])
+    counted = _totals(MEASURED, "_")
     ids = {name: sum(1 << at for at, key in enumerate(reversed(keys)) if key not in (*COHORT, *family)) for name, family in FAMILIES.items()}
     family = F.element_at(F.create_map(*[F.lit(x) for name, i in ids.items() for x in (i, name)]), F.grouping_id().cast("int"))
     return rows.groupingSets([[*COHORT, *f] for f in FAMILIES.values()], *keys).agg(family.alias("family"), *counted)
@@ -68,6 +73,14 @@ def count_amounts(accounts: DataFrame, column: str = "deposit_amount") -> DataFr
     return accounts.groupBy(*COHORT, column).agg(F.count("*").alias(ROWS))
 
 
+def count_deposits(accounts: DataFrame) -> DataFrame:
+    """The accounts of each cohort with the same number and amount of deposits.
+
+    One pass gives what both the means and the exact medians of deposits need.
+    """
+    return accounts.groupBy(*COHORT, "deposit_count", "deposit_amount").agg(*_totals([c for c in MEASURED if c in accounts.columns]))
+
+
 def strata_of(strata: DataFrame, family: str) -> DataFrame:
     """The rows of one family, which count every account once."""
     return strata.where(F.col("family") == family)

@@ -470,6 +470,13 @@ STATUS_VALUE_COUNTS_SQL = _with(
     "FROM accounts GROUP BY client_id, account_status) WHERE rank <= 10"
 )
 
+FREQUENT_VALUES_SQL = _with(
+    "SELECT client_id, column_name, (row_number() OVER (PARTITION BY client_id, column_name ORDER BY rows DESC, value NULLS LAST))::INT AS rank, "
+    "value, rows, rows / n * 100.0 AS pct_rows FROM (" + " UNION ALL ".join(
+        f"SELECT client_id, '{c}' AS column_name, {c}::VARCHAR AS value, count(*) AS rows FROM accounts GROUP BY ALL" for c in LAYOUT_FIELDS
+    ) + ") JOIN (SELECT client_id, count(*) AS n FROM accounts GROUP BY client_id) USING (client_id) WHERE rows >= 0.01 * n"
+)
+
 CODE_DOMAINS_SQL = _with(
     " UNION ALL ".join(
         f"SELECT client_id, '{c}' AS column_name, list_sort(list_distinct(list({c}))) AS distinct_values, "
@@ -720,6 +727,7 @@ REFERENCE_SQL = {
     "extract_profile": EXTRACT_PROFILE_SQL,
     "code_domains": CODE_DOMAINS_SQL,
     "status_value_counts": STATUS_VALUE_COUNTS_SQL,
+    "frequent_values": FREQUENT_VALUES_SQL,
     "key_metrics": KEY_METRICS_SQL,
     "empty_cohort_check": EMPTY_COHORT_CHECK_SQL,
     "account_features": ACCOUNT_FEATURES_SQL,
