@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, compared through pivot distance tables.
 
-Two fingerprints that differ in at most d bits agree on at least one of d + 1 bit
-bands, so equal bands bring every linked pair together. Within a band, the distances
-of each fingerprint to fixed reference fingerprints are computed once; two fingerprints
+A fingerprint is cut into d + 3 blocks of bits. Two fingerprints that differ in at most d
+bits agree on at least three whole blocks, so one table for every three blocks brings each
+linked pair together. With d = 3, a table's key has about 32 bits, which few unlike
+fingerprints share even among billions. Within a key, the distances of each fingerprint to fixed reference fingerprints are computed once; two fingerprints
 whose distances to any reference differ by more than d cannot be within d of each
 other, and only the rest are compared bit by bit.
 """
@@ -10,6 +11,7 @@ other, and only the rest are compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from acctstrata.llm.storage import materialize
 SEED = 42
 #: Reference fingerprints, from a fixed generator.
 PIVOTS = np.random.default_rng(SEED).integers(0, 2**64, 16, dtype=np.uint64)
-#: Fingerprints of one band value that a task compares at once; more are split into blocks.
+#: Fingerprints of one key that a task compares at once; more are split into blocks.
 BLOCK = 4096
 
 
@@ -58,7 +60,7 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id", text: st
 def _close_pairs(fps: np.ndarray, groups: np.ndarray, sides: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join everything the groups' pairs within ``distance`` join; ``groups`` is sorted.
 
-    ``sides`` marks the two blocks of a split band: there only pairs across are needed.
+    ``sides`` marks the two blocks of a split key: there only pairs across are needed.
     """
     pivots = np.bitwise_count(fps[:, None] ^ PIVOTS).astype(np.int8)
     left = np.arange(len(fps))
@@ -98,13 +100,14 @@ def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
     """Links ``a``-``b`` between representatives that connect all fingerprints within ``distance`` bits.
 
-    ``distinct`` has each ``fp`` once with its ``node``. A band value that very many
+    ``distinct`` has each ``fp`` once with its ``node``. A key that very many
     fingerprints share is split into blocks, and every pair of its blocks is compared
     in a task of its own.
     """
-    edges = [round(64 * i / (distance + 1)) for i in range(distance + 2)]
-    bands = [F.struct(F.lit(i).alias("band"), F.expr(f"shiftrightunsigned(shiftleft(fp, {64 - high}), {64 - high + low})").alias("value"))
-             for i, (low, high) in enumerate(zip(edges, edges[1:]))]
+    edges = [round(64 * i / (distance + 3)) for i in range(distance + 4)]
+    masks = [sum((1 << high) - (1 << low) for low, high in chosen) for chosen in combinations(zip(edges, edges[1:]), 3)]
+    bands = [F.struct(F.lit(i).alias("band"), F.col("fp").bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long")).alias("value"))
+             for i, mask in enumerate(masks)]
     dealt = distinct.select("node", "fp", F.explode(F.array(*bands)).alias("b")).select("node", "fp", "b.*")
     large = dealt.groupBy("band", "value").count().where(F.col("count") > BLOCK)
     large = large.select("band", "value", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
