@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from acctstrata.llm.storage import materialize
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: Pieces packed together, and parts of texts whose ids a task remembers (twice as many at most).
-GROUP_PIECES, REMEMBERED_PARTS = 4096, 400_000
+#: Pieces packed together; parts of texts whose ids a task remembers (twice as many at most), and their greatest length.
+GROUP_PIECES, REMEMBERED_PARTS, REMEMBERED_LENGTH = 4096, 400_000, 40
 #: Parts of a text that only lower-casing changes before they are split.
 PLAIN = re.compile("[ -~À-ÖØ-öø-ÿ]*")
 
@@ -59,7 +59,10 @@ def _encoder(vocabulary: str) -> Callable[[str], bytes]:
             rest = new.difference(plain) if len(plain) < len(new) else []
             known.update((p, np.array(found.ids, "<u4").tobytes())
                          for p, found in zip(rest, tokenizer.encode_batch(list(rest), add_special_tokens=False)))
-        return b"".join(map(known.__getitem__, parts))
+        ids = b"".join(map(known.__getitem__, parts))
+        for part in [p for p in new if len(p) > REMEMBERED_LENGTH]:
+            del known[part]
+        return ids
 
     return encode
 
