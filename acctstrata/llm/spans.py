@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Matches whose spans are gathered in one array before they join the others.
-CHUNK = 256
+#: Matches whose spans are gathered in one array before they join the others, and those cut out together.
+#: Taking a part of an array reads all of it, so long arrays are cut in two steps.
+CHUNK, LARGE_CHUNK = 256, 8192
 SPAN = "array<struct<start:int,ord:int,end:int,kind:string,value:string,before:string>>"
 
 
@@ -44,6 +45,19 @@ def find_spans(df: DataFrame, text: str, kinds: list[Kind], out: str) -> DataFra
     return df.withColumn(out, joined).drop(*[c.replace("_spans_", p) for c in found for p in ("_hits_", "_gaps_", "_spans_")])
 
 
+def _cut(columns: list[str], joined: Callable[[list[Column]], Column]) -> Column:
+    """The arrays ``columns``, which are equally long, cut into chunks; ``joined`` makes one value of each chunk's parts."""
+    def numbers(array: Column, length: int) -> Column:
+        return F.sequence(F.lit(0), F.floor((F.size(array) - 1) / length).cast("int"))
+
+    def part(array: Column, number: Column, length: int, name: str) -> Column:
+        return F.slice(array, number * length + 1, length).alias(name)
+
+    large = F.transform(numbers(F.col(columns[0]), LARGE_CHUNK), lambda i: F.struct(*[part(F.col(c), i, LARGE_CHUNK, c) for c in columns]))
+    return F.flatten(F.transform(large, lambda whole: F.transform(
+        numbers(whole[columns[0]], CHUNK), lambda i: joined([part(whole[c], i, CHUNK, c) for c in columns]))))
+
+
 def _in_chunks(columns: list[str], start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Walk over the zipped array ``columns`` with a state of ``at`` and ``found``, and return all that was found.
 
@@ -51,14 +65,13 @@ def _in_chunks(columns: list[str], start: Column, step: Callable[[Column, Column
     items, and the chunks' arrays are joined at the end, which keeps the cost in
     proportion to the items. ``start`` is the state at the beginning.
     """
-    def chunk_of(number: Column) -> Column:
-        return F.arrays_zip(*[F.slice(c, number * CHUNK + 1, CHUNK).alias(c) for c in columns])
-
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(columns[0]) - 1) / CHUNK).cast("int")), chunk_of)
+    chunks = _cut(columns, lambda parts: F.arrays_zip(*parts))
 
     def walk(state: Column, chunk: Column) -> Column:
         inner = F.aggregate(chunk, F.struct(state["at"].alias("at"), start["found"].alias("found")), step)
-        return F.struct(inner["at"].alias("at"), F.concat(state["found"], F.array(inner["found"])).alias("found"))
+        # The array of one binds the chunk's result, which would be worked out again at each use.
+        return F.aggregate(F.array(inner), state, lambda s, done: F.struct(
+            done["at"].alias("at"), F.concat(s["found"], F.array(done["found"])).alias("found")))
 
     outer = F.struct(start["at"].alias("at"), F.slice(F.array(start["found"]), 1, 0).alias("found"))
     return F.flatten(F.aggregate(chunks, outer, walk, lambda state: state["found"]))
@@ -100,20 +113,34 @@ def row_key(*columns: str) -> Column:
 
 
 def replace_spans(text: str, spans: str, mask: Callable[[Column], Column]) -> Column:
-    """``text`` with every span replaced by ``mask(kind)``; overlapping spans merge into the first."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """``text`` with every span replaced by ``mask(kind)``; overlapping spans merge into the first.
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
+    Reaching a place in a text takes time in proportion to all that lies before it. Each chunk
+    of spans is therefore replaced in its own piece of the text.
+    """
+    blank = F.array().cast("array<string>")
+
+    def replace(state: Column, span: Column) -> Column:
+        gap = F.substring(state["piece"], state["at"] - state["from"] + 1, span["start"] - state["at"])
         fresh = span["start"] >= state["at"]
         parts = F.when(fresh, F.concat(state["parts"], F.array(gap, mask(span["kind"])))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["from"].alias("from"),
+                        state["piece"].alias("piece"), parts.alias("parts"))
+
+    def walk(state: Column, chunk: Column) -> Column:
+        length = F.array_max(F.transform(chunk, lambda s: s["end"])) - state["at"]
+        piece = F.substring(F.col(text), state["at"] + 1, F.greatest(length, F.lit(0)))
+        start = F.struct(state["at"].alias("at"), state["at"].alias("from"), piece.alias("piece"), blank.alias("parts"))
+        done = F.aggregate(chunk, start, replace, lambda s: F.struct(s["at"].alias("at"), F.array_join(s["parts"], "").alias("text")))
+        return F.aggregate(F.array(done), state, lambda s, d: F.struct(
+            d["at"].alias("at"), F.concat(s["parts"], F.array(d["text"])).alias("parts")))
 
     def finish(state: Column) -> Column:
         rest = F.substring(F.col(text), state["at"] + 1, F.length(text))
         return F.array_join(F.concat(state["parts"], F.array(rest)), "")
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col(text))
+    start = F.struct(F.lit(0).alias("at"), blank.alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(_cut([spans], lambda parts: parts[0]), start, walk, finish)).otherwise(F.col(text))
 
 
 def occurrences(rows: DataFrame, base: str, extra: str) -> DataFrame:

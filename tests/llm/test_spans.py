@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from acctstrata.llm.personal_data import find_personal_data, mask_personal_data, personal_data_report
 from acctstrata.llm.secrets import find_secrets, secrets_report
+from acctstrata.llm.spans import replace_spans
 
 SCHEMA = "doc_id long, text string, source string, spans string, key int"
 TEXTS = [
@@ -104,3 +107,21 @@ def test_fixed_secret_patterns_equal_plain_expressions(spark):
     docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     rows = secrets_report(find_secrets(docs)).select("doc_id", "base_sha256").collect()
     assert {r.doc_id: r.base_sha256 for r in rows} == {i: hashlib.sha256(plain_secrets(t).encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_replaced_spans_equal_plain_slicing_over_many_chunks(spark):
+    chance = random.Random(5)
+    texts = ["".join(chance.choice("aé😀 b") for _ in range(n)) for n in (0, 7, 900, 30_000)]
+    rows = []
+    for text in texts:
+        starts = sorted(chance.randrange(len(text)) for _ in range(len(text) // 3))
+        rows.append((text, [(at, min(len(text), at + chance.randrange(1, 9)), chance.choice("xy")) for at in starts]))
+    docs = spark.createDataFrame(rows, "text string, spans array<struct<start:int,end:int,kind:string>>")
+    found = dict(docs.select("text", replace_spans("text", "spans", lambda kind: F.concat(F.lit("<"), kind, F.lit(">")))).collect())
+    for text, spans in rows:
+        parts, at = [], 0
+        for start, end, kind in spans:
+            if start >= at:
+                parts.append(f"{text[at:start]}<{kind}>")
+            at = max(at, end)
+        assert found[text] == "".join(parts) + text[at:]
