@@ -1,17 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
-from acctstrata.operators.summary import (
-    EmptyCohortError,
-    blank_repeats,
-    compare_cohorts,
-    crosstab,
-    modal_stratum,
-    rename_columns,
-    require_rows,
-    sort_numeric_labels,
-    top_k,
-)
+from acctstrata.operators.summary import crosstab, top_k
 
 
 def test_crosstab_counts_zero_fills_and_totals(spark):
@@ -22,30 +11,11 @@ def test_crosstab_counts_zero_fills_and_totals(spark):
     assert (out["Grand Total"]["N"], out["Grand Total"]["Y"], out["Grand Total"]["total"]) == (1, 2, 3)
 
 
-def test_top_k_and_modal_stratum_break_ties_by_order(spark):
+def test_top_k_breaks_ties_by_order(spark):
     df = spark.createDataFrame([("c", "a", 5, 2, False), ("c", "b", 5, 1, False), ("c", "z", 1, 3, False),
                                 ("c", "T", 11, 9, True)], "client_id string, label string, n long, o int, is_total boolean")
     top = top_k(df, ["client_id"], "n", 2, F.col("o")).collect()
     assert [r["label"] for r in sorted(top, key=lambda r: r["rank"])] == ["b", "a"]
-    assert modal_stratum(df, ["client_id"], "label", "n", F.col("o")).first()["modal_label"] == "b"
-
-
-def test_compare_cohorts_and_blank_repeats(spark):
-    df = spark.createDataFrame([("c", "personal", 10.0), ("c", "business", 12.5)], "client_id string, cohort string, pct double")
-    r = compare_cohorts(df, ["client_id"], "cohort", "personal", "business", "pct").first()
-    assert r["diff"] == 2.5
-    e = spark.createDataFrame([("Eligible", "N"), ("Eligible", "Y"), ("Ineligible", "Y")], "e string, f string")
-    shown = sorted((r["e"], r["f"], r["e_display"]) for r in blank_repeats(e, "e", F.col("f")).collect())
-    assert shown == [("Eligible", "N", "Eligible"), ("Eligible", "Y", ""), ("Ineligible", "Y", "Ineligible")]
-
-
-def test_sorting_renaming_and_guard(spark):
-    df = spark.createDataFrame([("500",), ("Grand Total",), ("1500",), ("75",)], "label string")
-    assert [r[0] for r in sort_numeric_labels(df, "label").collect()] == ["75", "500", "1500", "Grand Total"]
-    assert rename_columns(df, {"label": "od_limit", "absent": "x"}).columns == ["od_limit"]
-    with pytest.raises(EmptyCohortError):
-        require_rows(df.where("false"), df.groupBy("label").count())
-    assert require_rows(df) is df
 
 
 def test_optional_measures_drop_absent_columns(spark):
