@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from acctstrata.functions.parse import (
     parse_decimal,
     parse_first_count,
 )
+from acctstrata.schema import ACCOUNT_COLUMNS
+from acctstrata.sources.ingest import parse_fields
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -84,3 +87,10 @@ def test_large_counts_stay_exact_and_dates_end_where_the_text_does(spark):
     df = spark.createDataFrame(rows, "n string, d string")
     got = [tuple(r) for r in df.select(parse_count("n"), parse_date("d")).collect()]
     assert got == [(9007199254740993, None), (100, dt.date(2023, 11, 9)), (12, dt.date(2023, 11, 9))]
+
+
+def test_parsing_all_fields_makes_no_method_too_long_to_compile(spark, capsys):
+    lines = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in ACCOUNT_COLUMNS])
+    parse_fields(lines).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
