@@ -94,3 +94,17 @@ def test_parsing_all_fields_makes_no_method_too_long_to_compile(spark, capsys):
     parse_fields(lines).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+
+
+def test_parsing_calls_no_function_value_by_value(spark, capsys):
+    """Spark interprets lambdas and builds a formatter's date field by field, both slow on many lines."""
+    lines = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in ACCOUNT_COLUMNS])
+    parse_fields(lines, dates=("yyyy-MM-dd",)).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "lambda" not in plan and "gettimestamp" not in plan.lower()
+
+
+def test_white_space_around_numbers_is_no_part_of_them(spark):
+    values = ["\t7 ", " 7.5\n", "7 5", "\u00a07", " ", "1e400", "-.5 "]
+    assert one_col(spark, values, parse_count) == [7, 7, None, None, None, None, 0]
+    assert one_col(spark, values, parse_decimal) == [7.0, 7.5, None, None, None, None, -0.5]
