@@ -90,7 +90,8 @@ def store_batch(lines: DataFrame, number: int, work_dir: str) -> None:
         return
     name = f"{number:012d}-{uuid.uuid4().hex}"
     folder = f"{work_dir}/batches/{name}"
-    write_accounts(unseen_lines(lines, _read(spark, work_dir, batches, "lines")), f"{folder}/accounts")
+    # Not parted by client, which would shuffle and sort all lines once more.
+    write_accounts(unseen_lines(lines, _read(spark, work_dir, batches, "lines")), f"{folder}/accounts", partition_by=())
     accounts = read_accounts(spark, f"{folder}/accounts")
     merged = bool(batches) and number % MERGE_EVERY == 0
     for part, count, merge in (("lines", line_blocks, merge_blocks), ("strata", count_strata, merge_counts), ("amounts", count_amounts, merge_counts)):

@@ -104,6 +104,18 @@ def test_parsing_calls_no_function_value_by_value(spark, capsys):
     assert "lambda" not in plan and "gettimestamp" not in plan.lower()
 
 
+def test_slashed_dates_need_no_formatter(spark, capsys):
+    values = ["5/1/2021", "02/29/2020 10:11:12", "2/29/2019", "13/1/2020", "0/5/2020", "1/1/0001", "5/1/21"]
+    days = spark.createDataFrame([(v,) for v in values], "d string").select(parse_date("d"))
+    assert [r[0] for r in days.collect()] == [dt.date(2021, 5, 1), dt.date(2020, 2, 29), None, None, None, dt.date(1, 1, 1), None]
+    days.explain("extended")
+    assert "gettimestamp" not in capsys.readouterr().out.lower()
+
+
+def test_counts_beyond_a_long_are_null(spark):
+    assert one_col(spark, ["9.3e18", "-1e400", "9.2e18", "-1e19"], parse_count) == [None, None, 9200000000000000000, None]
+
+
 def test_white_space_around_numbers_is_no_part_of_them(spark):
     values = ["\t7 ", " 7.5\n", "7 5", "\u00a07", " ", "1e400", "-.5 "]
     assert one_col(spark, values, parse_count) == [7, 7, None, None, None, None, 0]

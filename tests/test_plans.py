@@ -3,6 +3,7 @@
 import re
 
 from acctstrata import jobs
+from acctstrata.sources.ingest import dedupe_lines
 
 
 def plan_text(df) -> str:
@@ -30,6 +31,14 @@ def test_one_shuffle_for_duplicate_removal_and_one_for_the_aggregate(spark, data
     assert plan.count("Expand") == 1
 
 
+def test_duplicate_removal_aggregates_no_field(spark):
+    lines = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, None), ("b", 1, "y")], "source_file string, line_no long, acct_no string")
+    once = dedupe_lines(lines)
+    assert sorted(map(tuple, once.collect())) == [("a", 1, "x"), ("a", 2, None), ("b", 1, "y")]
+    plan = plan_text(once)
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL") > 0
+
+
 def pushed_filters(df) -> list[str]:
     """The PushedFilters list of every scan, without the schema beside it."""
     return re.findall(r"PushedFilters: \[([^\]]*\)?)\]", df._jdf.queryExecution().explainString(

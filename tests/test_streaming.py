@@ -9,6 +9,7 @@ from acctstrata.jobs import incremental_extract_ingest, incremental_reports
 from acctstrata.operators.counted import count_amounts, count_strata
 from acctstrata.plans.pack import counted_reports
 from acctstrata.plans.values import report_values
+from acctstrata.sources.sinks import write_accounts
 from acctstrata.streaming import batches
 from acctstrata.streaming.batches import finished_batches, store_batch, stored_accounts, stored_counts
 from acctstrata.streaming.incremental import start_incremental_ingest
@@ -97,6 +98,14 @@ def test_a_batch_that_stopped_half_way_is_stored_again_in_whole(spark, data_dir,
     assert sorted(map(tuple, stored_accounts(spark, work).collect()), key=repr) == sorted(map(tuple, lines.collect()), key=repr)
 
 
+def test_new_lines_are_shuffled_once(spark, data_dir, scratch, monkeypatch):
+    """Storing them by client would shuffle and sort them again."""
+    written = []
+    monkeypatch.setattr(batches, "write_accounts", lambda lines, path, **how: written.append(how) or write_accounts(lines, path, **how))
+    store_batch(ingest_extracts(spark, f"{data_dir}/sf0.001"), 0, os.path.join(scratch, "work"))
+    assert written == [{"partition_by": ()}]
+
+
 def figures(rows):
     means = [i for i, r in enumerate(rows) if r["measure"].startswith("avg_")]
     return [tuple(rows[i]) for i in means], [tuple(r) for i, r in enumerate(rows) if not r["measure"].startswith("avg_")]
